@@ -85,14 +85,15 @@ def approved_payment_rollup(payments: DataFrame) -> DataFrame:
     )
 
 
-def derive_booking_columns(df: DataFrame, approved_money: Column) -> DataFrame:
+def derive_booking_columns(df: DataFrame, approved_money: Column,
+                           keep: tuple[str, ...] = ()) -> DataFrame:
     """Add the derived curated columns and select the canonical 20 in order.
 
     ``df`` carries the raw booking fields with ``booking_date`` already a date;
     ``approved_money`` is the approved amount as an exact decimal (NULL stays NULL).
     Revenue counts only confirmed bookings; the gap is negative when overpaid;
     coverage is uncapped and 0 when the total is not positive; the two flags are
-    never NULL.
+    never NULL. Columns named in ``keep`` are carried after the canonical ones.
     """
     total = F.col("total_amount")
     confirmed = F.coalesce(F.col("status") == "confirmed", F.lit(False))
@@ -109,7 +110,7 @@ def derive_booking_columns(df: DataFrame, approved_money: Column) -> DataFrame:
         confirmed.alias("is_confirmed"),
         cancelled.alias("is_cancelled"),
     )
-    return out.select(*CURATED_COLUMNS)
+    return out.select(*CURATED_COLUMNS, *keep)
 
 
 def build_booking_analytics(bookings: DataFrame, customers: DataFrame, flights: DataFrame,

@@ -53,8 +53,11 @@ def mask_suppliers(records: DataFrame) -> DataFrame:
     )
 
 
-def records_to_curated(records: DataFrame) -> DataFrame:
-    """Curated rows from normalized records, derived exactly as the bootstrap derives them."""
+def records_to_curated(records: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Curated rows from normalized records, derived exactly as the bootstrap derives them.
+
+    Columns named in ``keep`` (such as the run) are carried along.
+    """
     masked = mask_suppliers(records)
     base = masked.select(
         "booking_id",
@@ -65,8 +68,9 @@ def records_to_curated(records: DataFrame) -> DataFrame:
         F.when(F.col("payment_status") == "approved", F.col("payment_method"))
         .alias("last_payment_method"),
         approved_payment_amount(masked).alias("_approved"),
+        *keep,
     )
-    return derive_booking_columns(base, F.col("_approved"))
+    return derive_booking_columns(base, F.col("_approved"), keep)
 
 
 def dedupe_batch(records: DataFrame, order: list[str] | None = None) -> DataFrame:
@@ -174,16 +178,30 @@ def merge_audit_frame(spark: SparkSession, plan: MergePlan) -> DataFrame:
     return spark.createDataFrame([plan.audit_row()], AUDIT_SCHEMA)
 
 
-def merged_table(current: DataFrame, records: DataFrame) -> DataFrame:
+def merged_table(current: DataFrame, records: DataFrame,
+                 order: list[str] | None = None) -> DataFrame:
     """The table after merging ``records``, as one lazy plan (no writes, no counts).
 
-    Suits small tables and tests; the publishing job uses ``plan_merge``.
+    The ids already present are found with a semi join of the table's key
+    column against the batch ids, which AQE broadcasts at runtime when the
+    batch turns out small, so the table itself is not shuffled.
     """
-    survivors = dedupe_batch(records)
-    added = survivors.join(current.select("booking_id"), "booking_id", "left_anti")
+    survivors = dedupe_batch(records, order)
+    found = current.select("booking_id").join(
+        survivors.select("booking_id"), "booking_id", "left_semi")
+    added = survivors.join(found, "booking_id", "left_anti")
     return union_canonical(current, records_to_curated(added))
 
 
+def new_curated_rows(current: DataFrame, records: DataFrame,
+                     order: list[str] | None = None) -> DataFrame:
+    """Only the rows a merge of ``records`` would add."""
+    survivors = dedupe_batch(records, order)
+    found = current.select("booking_id").join(
+        survivors.select("booking_id"), "booking_id", "left_semi")
+    return records_to_curated(survivors.join(found, "booking_id", "left_anti"))
+
+
 def record_columns() -> list[str]:
     """Record fields in contract order."""
     return list(RECORD_FIELDS)

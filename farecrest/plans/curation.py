@@ -9,7 +9,8 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from farecrest.contract import CURATED_TABLE_NAME
 from farecrest.operators import curate, merge
@@ -77,3 +78,73 @@ def merge_into_curated(spark: SparkSession, path: str, records: DataFrame,
     part = store.publish_curated(spark, plan.new_rows, path, expected_rows=plan.inserted)
     table = store.register_curated(spark, path, name)
     return MergeResult(table=table, audit=audit, backup=backup, part=part)
+
+
+@dataclass
+class RunMergeResult:
+    table: DataFrame
+    audit: DataFrame
+    backups: list[str]
+    parts: list[str]
+
+
+def merge_runs_into_curated(spark: SparkSession, path: str, records: DataFrame,
+                            name: str = CURATED_TABLE_NAME) -> RunMergeResult:
+    """Merge staged records run by run, in staging order, as one distributed job.
+
+    Runs are ordered by their earliest staging time, then run id. Merging them
+    one after another into the table is the same as keeping, per booking id,
+    the record of the earliest run (within a run the first staged, then the
+    lowest row number) and dropping ids already in the table; this computes
+    that in one pass and writes every run's new rows in one write, partitioned
+    by run. Each run that adds rows then gets its own snapshot and its own part,
+    promoted in run order, and its own audit row.
+    """
+    current = store.read_curated(spark, path)
+    rows_before = current.count()
+    runs = records.groupBy("run_id").agg(F.min("staged_at").alias("run_start"))
+    runs = runs.withColumn("run_seq", F.row_number().over(Window.orderBy("run_start", "run_id")))
+    ordered = records.join(runs, "run_id")
+    survivors = merge.dedupe_batch(ordered, ["run_seq", "staged_at", "row_no"]).cache()
+    distinct_ids = survivors.count()
+    found = merge.present_ids(current, survivors.select("booking_id"), distinct_ids)
+    added = merge.new_rows_only(survivors, found, distinct_ids)
+    new_rows = merge.records_to_curated(added, keep=("run_seq",))
+
+    per_run = ordered.groupBy("run_id", "run_seq", "run_start").agg(
+        F.count(F.lit(1)).alias("received"),
+        F.count_if(F.col("booking_id").isNull()).alias("null_ids"),
+        F.count_distinct("booking_id").alias("_distinct"),
+    )
+    inserted = added.groupBy("run_seq").agg(F.count(F.lit(1)).alias("inserted"))
+    earlier = Window.orderBy("run_seq").rowsBetween(Window.unboundedPreceding, -1)
+    audit = (
+        per_run.join(inserted, "run_seq", "left")
+        .withColumn("inserted", F.coalesce("inserted", F.lit(0)).cast("bigint"))
+        .withColumn("rows_before", F.lit(rows_before).cast("bigint")
+                    + F.coalesce(F.sum("inserted").over(earlier), F.lit(0)).cast("bigint"))
+        .select(
+            "run_seq", "run_id", "rows_before", "received", "null_ids",
+            (F.col("received") - F.col("null_ids") - F.col("_distinct")).alias("duplicated"),
+            (F.col("_distinct") - F.col("inserted")).alias("already_present"),
+            "inserted",
+            (F.col("rows_before") + F.col("inserted")).alias("rows_after"),
+        )
+    ).cache()
+    adding = [r["run_seq"] for r in audit.filter("inserted > 0").select("run_seq", "inserted")
+              .orderBy("run_seq").collect()]
+    backups, parts = [], []
+    if adding:
+        expected = {r["run_seq"]: r["inserted"] for r in
+                    audit.filter("inserted > 0").select("run_seq", "inserted").collect()}
+        staged = store.stage_parts(spark, new_rows, path, "run_seq")
+        counts = store.staged_part_counts(spark, staged, "run_seq")
+        current_parts = store.part_names(spark, path)
+        for seq in adding:
+            backups.append(store.backup_curated(spark, path, f"run{seq}", list(current_parts)))
+            part = store.promote_staged_part(spark, staged, path, f"run_seq={seq}",
+                                             counts.get(seq, 0), expected[seq], current_parts)
+            current_parts.append(part)
+            parts.append(part)
+    table = store.register_curated(spark, path, name)
+    return RunMergeResult(table=table, audit=audit, backups=backups, parts=parts)

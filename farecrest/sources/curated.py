@@ -18,6 +18,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from farecrest.contract import CURATED_COLUMNS, CURATED_SCHEMA, CURATED_TABLE_NAME
 
@@ -131,14 +132,57 @@ def publish_curated(spark: SparkSession, df: DataFrame, path: str,
     return part
 
 
-def backup_curated(spark: SparkSession, path: str, label: str = "merge") -> str:
-    """Record a UTC-stamped snapshot of the table's parts; returns the manifest path."""
+def stage_parts(spark: SparkSession, df: DataFrame, path: str, by: str) -> str:
+    """Write rows of several future parts in one job, one sub-folder per value of ``by``.
+
+    Returns the staging folder; promote each sub-folder with ``promote_staged_part``.
+    """
+    fs = _FileSystem(spark, path)
+    fs.mkdirs(path)
+    staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
+    df.select(*CURATED_COLUMNS, by).repartition(by).write.partitionBy(by).parquet(staging)
+    return staging
+
+
+def staged_part_counts(spark: SparkSession, staging: str, by: str) -> dict:
+    """Rows per staged sub-folder, counted in one job."""
+    df = spark.read.parquet(staging)
+    return {r[by]: r["n"] for r in df.groupBy(by).agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
+def part_names(spark: SparkSession, path: str) -> list[str]:
+    """The parts that make up the table at ``path``, in publishing order."""
+    return sorted(_part_names(spark, path), key=lambda n: int(n.split("=", 1)[1]))
+
+
+def promote_staged_part(spark: SparkSession, staging: str, path: str, sub: str,
+                        staged_rows: int, expected_rows: int, parts: list[str]) -> str:
+    """Promote one staged sub-folder as the part after ``parts`` once its row count is confirmed."""
+    fs = _FileSystem(spark, path)
+    folder = f"{staging}/{sub}"
+    if staged_rows != expected_rows:
+        raise RuntimeError(f"staged {staged_rows} rows in {sub}, expected {expected_rows}")
+    number = 1 + max((int(n.split("=", 1)[1]) for n in parts), default=-1)
+    part = f"part={number}"
+    if not fs.rename(folder, f"{path}/{part}"):
+        raise RuntimeError(f"could not promote {folder}")
+    return part
+
+
+def backup_curated(spark: SparkSession, path: str, label: str = "merge",
+                   parts: list[str] | None = None) -> str:
+    """Record a UTC-stamped snapshot of the table's parts; returns the manifest path.
+
+    ``parts`` is the current part list when the caller already knows it.
+    """
     fs = _FileSystem(spark, path)
+    parts = part_names(spark, path) if parts is None else parts
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     folder = f"{path}/_backup"
-    fs.mkdirs(folder)
+    if not fs.exists(folder):
+        fs.mkdirs(folder)
     manifest = f"{folder}/{label}-{stamp}.json"
-    fs.write_text(manifest, json.dumps({"created_utc": stamp, "parts": _part_names(spark, path)}))
+    fs.write_text(manifest, json.dumps({"created_utc": stamp, "parts": parts}))
     return manifest
 
 
