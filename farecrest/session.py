@@ -26,10 +26,15 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
-                  app_name: str = "farecrest", extra: dict | None = None) -> SparkSession:
-    """A session with the recommended settings and the web UI off."""
+                  app_name: str = "farecrest", extra: dict | None = None,
+                  driver_memory: str = "8g") -> SparkSession:
+    """A session with the recommended settings and the web UI off.
+
+    In local mode the driver runs every task, so its memory is the executor memory.
+    """
     builder = (
         SparkSession.builder.master(master)
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
