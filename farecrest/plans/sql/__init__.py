@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the reports, used to test them.
+"""SQL (DuckDB dialect) stating what each report returns, used to test the reports.
 
 Each file states what one report returns, over the raw tables registered as
 views under their names. Files that read ``booking_analytics`` get the curated
@@ -17,13 +17,13 @@ def _read(name: str) -> str:
 
 
 def available() -> list[str]:
-    """Names of the reports that have reference SQL."""
+    """Names of the reports that have SQL of their own."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir()
                   if p.name.endswith(".sql") and p.name != "curated_bookings.sql")
 
 
-def reference_sql(name: str) -> str:
-    """Runnable reference SQL of one report."""
+def report_sql(name: str) -> str:
+    """Runnable SQL of one report."""
     body = _read(name)
     if CURATED_VIEW in body and name != "curated_bookings":
         return f"WITH {CURATED_VIEW} AS (\n{_read('curated_bookings')}\n)\n{body}"

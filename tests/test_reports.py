@@ -1,11 +1,11 @@
-"""Each business report against its reference SQL run by DuckDB on the same tables."""
+"""Each business report against its own SQL run by DuckDB on the same tables."""
 
 from __future__ import annotations
 
 import pytest
 
 from farecrest.plans import booking_reports
-from farecrest.plans.sql import available, reference_sql
+from farecrest.plans.sql import available, report_sql
 
 from conftest import duckdb_rows, same_rows
 
@@ -13,19 +13,19 @@ REPORTS = [n for n in available() if hasattr(booking_reports, n)]
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_report_matches_reference_sql(spark, medium_dir, name):
+def test_report_matches_report_sql(spark, medium_dir, name):
     got = [tuple(r) for r in getattr(booking_reports, name)(spark, medium_dir).collect()]
-    want = duckdb_rows(medium_dir, reference_sql(name))
+    want = duckdb_rows(medium_dir, report_sql(name))
     ok, why = same_rows(got, want)
     assert ok, why
 
 
-def test_curated_table_matches_reference_sql(spark, medium_dir):
+def test_curated_table_matches_report_sql(spark, medium_dir):
     from farecrest.plans.curation import curated_plan
     from farecrest.sources.tables import Tables
 
     got = [tuple(r) for r in curated_plan(Tables(spark, medium_dir)).collect()]
-    want = duckdb_rows(medium_dir, reference_sql("curated_bookings"))
+    want = duckdb_rows(medium_dir, report_sql("curated_bookings"))
     ok, why = same_rows(got, want)
     assert ok, why
 
