@@ -117,6 +117,7 @@ class MergePlan:
     """The pieces of one merge: new curated rows and the counts that explain them."""
 
     new_rows: DataFrame
+    cached: tuple
     rows_before: int
     received: int
     null_ids: int
@@ -124,6 +125,11 @@ class MergePlan:
     already_present: int
     inserted: int
 
+    def release(self) -> None:
+        """Drop the cached batch pieces once the new rows are written (or not needed)."""
+        for df in self.cached:
+            df.unpersist()
+
     @property
     def rows_after(self) -> int:
         return self.rows_before + self.inserted
@@ -164,6 +170,7 @@ def plan_merge(current: DataFrame, records: DataFrame, order: list[str] | None =
     new_rows = records_to_curated(new_rows_only(survivors, found, distinct_ids))
     return MergePlan(
         new_rows=new_rows,
+        cached=(survivors, found),
         rows_before=rows_before,
         received=counts["received"],
         null_ids=counts["null_ids"],
@@ -178,6 +185,7 @@ def merge_audit_frame(spark: SparkSession, plan: MergePlan) -> DataFrame:
     return spark.createDataFrame([plan.audit_row()], AUDIT_SCHEMA)
 
 
+
 def merged_table(current: DataFrame, records: DataFrame,
                  order: list[str] | None = None) -> DataFrame:
     """The table after merging ``records``, as one lazy plan (no writes, no counts).

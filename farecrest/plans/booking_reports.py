@@ -154,11 +154,11 @@ def orphan_bookings(spark: SparkSession, base_dir: str) -> DataFrame:
 def golden_questions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top destination, cancellations, revenue by product and the top country, in one row.
 
-    The curated plan is cached because four aggregates read it.
+    Four small aggregates over the same pruned plan, gathered into one row.
     """
     t = _t(spark, base_dir).select(
         "destination_city", "confirmed_revenue", "is_cancelled", "product_type",
-        "customer_id", "customer_country").cache()
+        "customer_id", "customer_country")
     top = metrics.top_destinations(t, 1).select(
         F.col("destination_city").alias("top_destination"),
         F.col("confirmed_revenue").alias("top_destination_revenue"))

@@ -73,9 +73,13 @@ def merge_into_curated(spark: SparkSession, path: str, records: DataFrame,
     audit = plan.audit_row()
     log.info("merge counts: %s", audit)
     if plan.inserted == 0:
+        plan.release()
         return MergeResult(table=current, audit=audit, backup=None, part=None)
     backup = store.backup_curated(spark, path)
-    part = store.publish_curated(spark, plan.new_rows, path, expected_rows=plan.inserted)
+    try:
+        part = store.publish_curated(spark, plan.new_rows, path, expected_rows=plan.inserted)
+    finally:
+        plan.release()
     table = store.register_curated(spark, path, name)
     return MergeResult(table=table, audit=audit, backup=backup, part=part)
 
@@ -146,5 +150,6 @@ def merge_runs_into_curated(spark: SparkSession, path: str, records: DataFrame,
                                              counts.get(seq, 0), expected[seq], current_parts)
             current_parts.append(part)
             parts.append(part)
+    survivors.unpersist()
     table = store.register_curated(spark, path, name)
     return RunMergeResult(table=table, audit=audit, backups=backups, parts=parts)

@@ -52,6 +52,7 @@ def merge_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts accounting for every staged record in a merge into the curated table."""
     tables = Tables(spark, base_dir)
     plan = merge.plan_merge(curated_plan(tables), tables.booking_records)
+    plan.release()
     return merge.merge_audit_frame(spark, plan)
 
 
@@ -189,6 +190,7 @@ def post_merge_validation(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = Tables(spark, base_dir)
     before = curated_plan(tables)
     plan = merge.plan_merge(before, tables.booking_records)
+    plan.release()
     after = merge.union_canonical(before, plan.new_rows)
     keys = quality.check_key_unique(after).select(
         (F.col("rows") - F.col("distinct_ids")).alias("duplicate_keys"),
