@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farecrest.operators.extract import DOCUMENT_EXTENSIONS, is_document, last_extension
 from farecrest.sources.tables import OCR_DOCUMENTS_SCHEMA
@@ -41,5 +42,6 @@ def archive_blocks(documents: DataFrame, path: str) -> None:
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:
     """Replay archived OCR responses with their declared schema."""
-    df = spark.read.schema(OCR_DOCUMENTS_SCHEMA.add("run_id", "string")).json(path)
-    return df.select(*[f.name for f in OCR_DOCUMENTS_SCHEMA.fields if f.name != "run_id"])
+    schema = T.StructType(OCR_DOCUMENTS_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
+    df = spark.read.schema(schema).json(path)
+    return df.select(*[f.name for f in OCR_DOCUMENTS_SCHEMA.fields])
