@@ -20,24 +20,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farecrest.llm.columns import covered, let, read_table
+from farecrest.llm.columns import compared_words, covered, let, read_table
 from farecrest.session import run_dir
 
 WINDOW = 10
 GRAM = 5
 TABLE_SLOTS = 1 << 20  # bytes of the filter that every task gets
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_OTHER_UPPER = r"[\p{javaUpperCase}\p{Lt}&&[^\x00-\x7F]]"
-
-
-def compared_words(text: Column) -> Column:
-    """Words of a text as they are compared.
-
-    Only A-Z change case. Lower-casing everything is faster and the same for the
-    many texts that have no other capital letter.
-    """
-    folded = F.when(text.rlike(_OTHER_UPPER), F.translate(text, _UPPER, _UPPER.lower())).otherwise(F.lower(text))
-    return F.array_remove(F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def fingerprints(tokens: Column) -> Column:

@@ -11,6 +11,8 @@ from farecrest.sources.tables import table_path
 
 # ASCII blanks: space, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"[\x20\x09-\x0D]+"
+_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+_OTHER_UPPER = r"[\p{javaUpperCase}\p{Lt}&&[^\x00-\x7F]]"
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
@@ -32,6 +34,16 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
+def compared_words(text: Column) -> Column:
+    """Words of a text for comparison: ASCII letters in lower case, digits, and all beyond ASCII.
+
+    Only A-Z change case. Lower-casing everything is faster and the same for the
+    many texts that have no other capital letter.
+    """
+    folded = F.when(text.rlike(_OTHER_UPPER), F.translate(text, _UPPER, _UPPER.lower())).otherwise(F.lower(text))
+    return F.array_remove(F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+
+
 def covered(spans: Column) -> Column:
     """Number of positions inside any of the ``(start, end)`` structs, sorted by start."""
     return F.aggregate(

@@ -47,10 +47,10 @@ def pieces(batch: pa.RecordBatch, column: str = "text", most: int = 1 << 20) ->
         first = last
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and row of every blank-separated word; words never span two rows."""
+def word_bounds(data: np.ndarray, offsets: np.ndarray, between: np.ndarray = BLANK) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and row of every word: a run without bytes of ``between`` that never spans two rows."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~BLANK[data]
+    inside[1:-1] = ~between[data]
     starts = np.flatnonzero(inside[1:-1] & ~inside[:-2])
     cuts = offsets[1:-1]
     cuts = cuts[(cuts > 0) & (cuts < len(data))]
