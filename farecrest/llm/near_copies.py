@@ -12,10 +12,11 @@ of A-Z. Two are linked when they share at least 0.8 of their distinct shingles
    at their first arrival; a document with registers left gets more time.
 2. Documents with the same shingles are merged at once, so a text copied a million
    times goes on as one row.
-3. Banding. Four registers make a band; documents with an equal band share a
-   bucket. In a bucket, documents are compared with its centre, the one that
+3. Banding. Bands are fixed choices of eight registers; documents with an equal band
+   share a bucket. Two documents just similar enough agree in some band with a
+   probability of over 0.99, while those of a loose family seldom do. In a bucket, documents are compared with its centre, the one that
    shares most buckets of all, never all with all. A centre leaves the bucket
-   once compared, and further centres follow, twice as many each time, until
+   once compared, and further centres follow, eight times as many each time, until
    every bucket is down to one group or one document: no pair in a bucket is lost.
 4. Verification with the exact shingle sets, for documents that share a bucket.
 
@@ -38,8 +39,8 @@ from farecrest.llm.text_arrays import mix, pieces, shingle_hashes
 from farecrest.session import run_dir
 
 SIMILARITY = 0.8
-BANDS, ROWS = 16, 4
-REGISTERS = BANDS * ROWS
+REGISTERS = 64
+BANDS = np.stack([np.random.default_rng(i).choice(REGISTERS, 8, replace=False) for i in range(48)])
 _ELEMENT_BITS = np.uint64(48)
 
 
@@ -93,14 +94,14 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spread = mix(shingles)
             firsts = np.flatnonzero(np.diff(rows, prepend=-1))
             registers = prob_minhash(spread, 1 + np.log(counts), rows, len(ids))
-            bands = np.zeros((len(ids), BANDS), np.uint64)
-            for i in range(ROWS):
-                bands = mix(bands * np.uint64(31) + registers[:, i::ROWS] + np.uint64(i + 1))
+            bands = np.zeros((len(ids), len(BANDS)), np.uint64) + np.arange(len(BANDS), dtype=np.uint64)
+            for place in BANDS.T:
+                bands = mix(bands * np.uint64(31) + registers[:, place])
             yield pa.RecordBatch.from_arrays([
                 ids.cast(pa.int64()),
                 pa.array(np.add.reduceat(mix(spread + np.uint64(5)), firsts).view(np.int64)),
                 pa.array(np.add.reduceat(mix(spread + np.uint64(9)), firsts).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS, dtype=np.int32)),
+                pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, len(BANDS), dtype=np.int32)),
                                          pa.array(bands.reshape(-1).view(np.int64))),
             ], ["doc_id", "set_a", "set_b", "bands"])
 
@@ -125,11 +126,10 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
 
 def _buckets(distinct: DataFrame) -> DataFrame:
     """Members of all buckets with company: bucket, node, and how many companions the node has in all."""
-    rows = distinct.select(F.col("doc_id").alias("node"), F.posexplode("bands").alias("band", "value")) \
-        .select("node", F.xxhash64("band", "value").alias("bucket")).distinct()
-    sizes = rows.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    shared = rows.join(sizes, "bucket")
-    return shared.select("bucket", "node").join(shared.groupBy("node").agg(F.sum("members").alias("company")), "node")
+    return (distinct.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
+            .withColumn("members", F.count("*").over(Window.partitionBy("bucket"))).where("members > 1")
+            .select("bucket", "node", F.sum("members").over(Window.partitionBy("node")).alias("company"),
+                    F.col("node").alias("component")))
 
 
 def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
@@ -153,20 +153,25 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     found, centres, step = None, 1, 0
     while not remaining.isEmpty():
         step += 1
-        place = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("company"), "node"))
-        leading = kept(remaining.withColumn("place", place).where(F.col("place") <= centres)
-                       .select("bucket", F.col("node").alias("centre"), "place"), f"centres-{step}")
-        pairs = remaining.join(leading, "bucket").where("node <> centre") \
-            .select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
+        by_company = Window.partitionBy("bucket").orderBy(F.desc("company"), "node")
+        if centres == 1:
+            pairs = remaining.withColumn("centre", F.first("node").over(by_company)).where("node <> centre")
+            rest = remaining.withColumn("place", F.row_number().over(by_company)).where("place > 1").drop("place")
+        else:
+            placed = kept(remaining.withColumn("place", F.row_number().over(by_company)), f"placed-{step}")
+            pairs = remaining.join(placed.where(F.col("place") <= centres).select(
+                "bucket", F.col("node").alias("centre"), F.col("component").alias("reached")), "bucket") \
+                .where("component <> reached")  # the others are linked already
+            rest = placed.where(F.col("place") > centres).drop("place")
+        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
         new = kept(_verified(kept(pairs, f"pairs-{step}"), sets, similarity), f"verified-{step}")
         found = new if found is None else found.union(new)
         groups = connected_components(found)
-        rest = remaining.join(leading.select("bucket", F.col("centre").alias("node")), ["bucket", "node"], "left_anti") \
-            .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        rest = rest.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_buckets = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low < high").select("bucket")
-        remaining = kept(rest.drop("component").join(open_buckets, "bucket", "left_semi"), f"buckets-{step}")
-        centres *= 2
+        remaining = kept(rest.join(open_buckets, "bucket", "left_semi"), f"buckets-{step}")
+        centres *= 8
     groups = connected_components(links if found is None else links.union(found))
     return docs.select("doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select("doc_id", F.coalesce("component", "doc_id").alias("group_id"))
