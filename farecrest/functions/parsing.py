@@ -33,7 +33,7 @@ def _ymd_date(year: Column, month: Column, day: Column) -> Column:
 
 def parse_iso_date(col: Column) -> Column:
     """Date of a strict ISO yyyy-mm-dd text; other layouts and impossible dates are NULL."""
-    pattern = r"^(\d{4})-(\d{2})-(\d{2})$"
+    pattern = r"^(\d{4})-(\d{2})-(\d{2})\z"
     parts = [F.regexp_extract(col, pattern, i) for i in (1, 2, 3)]
     return F.when(col.rlike(pattern), _ymd_date(*parts))
 

@@ -6,56 +6,63 @@ so they stay inside whole-stage codegen; no Python runs per row.
 
 from __future__ import annotations
 
+import json
+import sys
 import unicodedata
 from functools import lru_cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Code point ranges whose compatibility decomposition is folded to one base
-# character: Latin-1, Latin Extended-A/B, IPA, Latin Extended Additional,
-# Greek, Cyrillic, letter-like symbols, super/subscripts and full-width forms.
-_FOLD_RANGES = (
-    (0x00A0, 0x024F),
-    (0x0370, 0x04FF),
-    (0x1E00, 0x1EFF),
-    (0x2070, 0x209F),
-    (0x2100, 0x214F),
-    (0xFF01, 0xFF5E),
-)
+_HANGUL = range(0xAC00, 0xD7A4)  # syllables; decomposing them or not compares alike
 
 
 @lru_cache(maxsize=1)
-def _fold_table() -> tuple[str, str]:
-    """Build the translate() table from the Unicode database.
+def _fold_tables() -> tuple[str, str, dict[str, str]]:
+    """What compatibility decomposition without combining marks makes of each character.
 
-    A character maps to what NFKD leaves after dropping combining marks when
-    that is a single character; characters that leave nothing are deleted
-    (they come last, past the end of the replacement string). Expansions to
-    several characters (ligatures such as U+FB01) are not folded.
+    Characters that become one other character, those characters, then as keys of
+    the first string only the ones that vanish; and the characters that become
+    several, such as ligatures.
     """
-    src, dst, drop = [], [], []
-    for lo, hi in _FOLD_RANGES:
-        for cp in range(lo, hi + 1):
-            ch = chr(cp)
-            base = "".join(
-                c for c in unicodedata.normalize("NFKD", ch) if not unicodedata.combining(c)
-            )
-            if base == ch:
-                continue
-            if len(base) == 1:
-                src.append(ch)
-                dst.append(base)
-            elif not base:
-                drop.append(ch)
-    return "".join(src) + "".join(drop), "".join(dst)
+    src, dst, drop, several = [], [], [], {}
+    for cp in range(0xA0, sys.maxunicode + 1):
+        ch = chr(cp)
+        decomposed = unicodedata.normalize("NFKD", ch)
+        base = "".join(c for c in decomposed if not unicodedata.combining(c))
+        if base == ch or cp in _HANGUL:
+            continue
+        if len(base) == 1:
+            src.append(ch)
+            dst.append(base)
+        elif base:
+            several[ch] = base
+        else:
+            drop.append(ch)
+    return "".join(src) + "".join(drop), "".join(dst), several
+
+
+def _character_class(chars: list[str]) -> str:
+    """A pattern class of the given characters, as ranges."""
+    points, ranges = sorted(map(ord, chars)), []
+    for cp in points:
+        if ranges and ranges[-1][1] == cp - 1:
+            ranges[-1][1] = cp
+        else:
+            ranges.append([cp, cp])
+    return "[" + "".join(f"\\x{{{lo:x}}}-\\x{{{hi:x}}}" for lo, hi in ranges) + "]"
 
 
 def fold_accents(col: Column) -> Column:
-    """Decompose and drop combining marks (é -> e, Ñ -> N); case is kept."""
-    src, dst = _fold_table()
-    stripped = F.regexp_replace(col, r"\p{M}+", "")
-    return F.translate(stripped, src, dst)
+    """Decompose and drop combining marks (é -> e, Ñ -> N, ﬁ -> fi); case is kept.
+
+    Only texts with a character that becomes several are taken apart.
+    """
+    src, dst, several = _fold_tables()
+    table = F.from_json(F.lit(json.dumps(several)), "map<string,string>")
+    expanded = F.array_join(F.transform(F.split(col, ""), lambda c: F.coalesce(F.element_at(table, c), c)), "")
+    col = F.when(col.rlike(_character_class(list(several))), expanded).otherwise(col)
+    return F.translate(F.regexp_replace(col, r"\p{M}+", ""), src, dst)
 
 
 def trim_unicode(col: Column) -> Column:

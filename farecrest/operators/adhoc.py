@@ -29,26 +29,35 @@ FORBIDDEN_WORDS = (
 # of literals and drops comments.
 _LEXEMES = r"""(?s)(')(?:[^']|'')*+('|\z)|(")[^"]*+("|\z)|--[^\n]*+|/\*.*?(?:\*/|\z)"""
 _FIRST_WORD = r"(?i)^(select|with)\b"
-_TABLE_REF = r'(?iU)\b(?:from|join)\s+("?[\w.]+"?)'
-_CTE_NAME = r'(?iU)(?:\bwith\b|,)\s*("?\w+"?)\s+as\s*\('
+# The name that follows FROM or JOIN; a subquery has none.
+_TABLE_REF = r"(?iU)\b(?:from|join)\b\s*+([\w.]+)"
+# A WITH name stands before AS and an opening bracket, with or without a column list.
+_CTE_NAME = r"(?iU)\b(\w+)\s*+(?:\([^()]*\)\s*+)?as\s*+\("
 
 
 def run_adhoc(spark: SparkSession, sql: str, t: DataFrame | None = None,
               view: str = CURATED_TABLE_NAME) -> DataFrame:
     """Run a SELECT (CTEs, subqueries, unions, self-joins allowed) over the curated view.
 
-    When ``t`` is given it is registered under ``view`` first.
+    When ``t`` is given it is registered under ``view`` first. A statement that
+    :func:`screen_statements` does not label 'ok' is refused. ``truncate(x)`` cuts
+    the decimals of a number.
     """
+    verdict = screen_statements(spark.range(1).select(F.lit(sql).alias("sql_text")), allowed_table=view).first()["verdict"]
+    if verdict != "ok":
+        raise ValueError(f"statement refused: {verdict}")
     if t is not None:
         t.createOrReplaceTempView(view)
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION truncate(x DOUBLE) RETURNS DOUBLE "
+              "RETURN CASE WHEN x < 0 THEN ceil(x) ELSE floor(x) END")
     return spark.sql(sql)
 
 
 def effective_limit(requested: int | None, max_rows: int = DEFAULT_MAX_ROWS) -> int:
     """The row cap: the requested limit when it is at most ``max_rows``, else ``max_rows``."""
-    if requested is None or requested <= 0 or requested > max_rows:
+    if requested is None or requested > max_rows:
         return max_rows
-    return requested
+    return max(requested, 0)
 
 
 def bounded_result(df: DataFrame, order: list[Column], requested: int | None = None,

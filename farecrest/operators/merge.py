@@ -18,14 +18,11 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farecrest.contract import CURATED_COLUMNS, RECORD_FIELDS
+from farecrest.contract import CURATED_COLUMNS
 from farecrest.functions.money import as_money
 from farecrest.functions.parsing import parse_iso_date
 from farecrest.operators.curate import derive_booking_columns
 
-# Largest number of distinct batch ids broadcast to every executor (~100 MB of keys).
-BROADCAST_ID_LIMIT = 2_000_000
-
 
 def approved_payment_amount(records: DataFrame) -> Column:
     """A document row's approved amount: its payment amount when approved, else 0."""
@@ -33,16 +30,6 @@ def approved_payment_amount(records: DataFrame) -> Column:
         .otherwise(F.lit(0).cast("decimal(28,6)"))
 
 
-def single_payment_fields(records: DataFrame) -> DataFrame:
-    """Approved amount and final method of a record carrying one payment."""
-    approved = F.col("payment_status") == "approved"
-    return records.select(
-        "*",
-        approved_payment_amount(records).cast("double").alias("approved_paid_amount"),
-        F.when(approved, F.col("payment_method")).alias("last_payment_method"),
-    )
-
-
 def mask_suppliers(records: DataFrame) -> DataFrame:
     """Keep airline only for flights and packages, hotel only for hotels and packages."""
     product = F.col("product_type")
@@ -90,21 +77,14 @@ def dedupe_batch(records: DataFrame, order: list[str] | None = None) -> DataFram
     return picked.select("booking_id", *[F.col(f"_r.{c}").alias(c) for c in order + rest])
 
 
-def present_ids(current: DataFrame, batch_ids: DataFrame, distinct_ids: int) -> DataFrame:
-    """Batch ids already in the table, scanning only the table's key column.
-
-    ``distinct_ids`` is the measured number of batch ids; it decides whether
-    the batch side may be broadcast.
-    """
-    keys = current.select("booking_id")
-    side = F.broadcast(batch_ids) if distinct_ids <= BROADCAST_ID_LIMIT else batch_ids
-    return keys.join(side, "booking_id", "left_semi").distinct()
+def present_ids(current: DataFrame, batch_ids: DataFrame) -> DataFrame:
+    """Batch ids already in the table, scanning only the table's key column."""
+    return current.select("booking_id").join(batch_ids, "booking_id", "left_semi").distinct()
 
 
-def new_rows_only(batch: DataFrame, present: DataFrame, distinct_ids: int) -> DataFrame:
+def new_rows_only(batch: DataFrame, present: DataFrame) -> DataFrame:
     """Batch records whose id is not in the table."""
-    side = F.broadcast(present) if distinct_ids <= BROADCAST_ID_LIMIT else present
-    return batch.join(side, "booking_id", "left_anti")
+    return batch.join(present, "booking_id", "left_anti")
 
 
 def union_canonical(current: DataFrame, added: DataFrame) -> DataFrame:
@@ -164,10 +144,10 @@ def plan_merge(current: DataFrame, records: DataFrame, order: list[str] | None =
     ).first()
     survivors = dedupe_batch(records, order).cache()
     distinct_ids = survivors.count()
-    found = present_ids(current, survivors.select("booking_id"), distinct_ids).cache()
+    found = present_ids(current, survivors.select("booking_id")).cache()
     already = found.count()
     rows_before = current.count()
-    new_rows = records_to_curated(new_rows_only(survivors, found, distinct_ids))
+    new_rows = records_to_curated(new_rows_only(survivors, found))
     return MergePlan(
         new_rows=new_rows,
         cached=(survivors, found),
@@ -208,8 +188,3 @@ def new_curated_rows(current: DataFrame, records: DataFrame,
     found = current.select("booking_id").join(
         survivors.select("booking_id"), "booking_id", "left_semi")
     return records_to_curated(survivors.join(found, "booking_id", "left_anti"))
-
-
-def record_columns() -> list[str]:
-    """Record fields in contract order."""
-    return list(RECORD_FIELDS)

@@ -190,13 +190,14 @@ def metric_window_p95(points: DataFrame) -> DataFrame:
         F.percentile("value", 0.95).alias("p95"), F.count(F.lit(1)).alias("count"))
 
 
-def approx_duration_p95(points: DataFrame, exact_up_to: int = 20,
+def approx_duration_p95(points: DataFrame, exact_up_to: int = 100,
                         accuracy: int = 10_000) -> DataFrame:
     """Approximate five-minute p95 per function, exact for small groups.
 
     Large groups use a mergeable quantile sketch with rank error 1/accuracy,
     so memory per group is bounded whatever the number of points; groups of at
-    most ``exact_up_to`` values are recomputed exactly from their few values.
+    most ``exact_up_to`` values are recomputed exactly, since a sketch returns one of
+    the values and so few may have none near the percentile.
     """
     values = _durations(points)
     sketched = values.groupBy("window_start", "function").agg(

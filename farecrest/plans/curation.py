@@ -110,9 +110,8 @@ def merge_runs_into_curated(spark: SparkSession, path: str, records: DataFrame,
     runs = runs.withColumn("run_seq", F.row_number().over(Window.orderBy("run_start", "run_id")))
     ordered = records.join(runs, "run_id")
     survivors = merge.dedupe_batch(ordered, ["run_seq", "staged_at", "row_no"]).cache()
-    distinct_ids = survivors.count()
-    found = merge.present_ids(current, survivors.select("booking_id"), distinct_ids)
-    added = merge.new_rows_only(survivors, found, distinct_ids)
+    found = merge.present_ids(current, survivors.select("booking_id"))
+    added = merge.new_rows_only(survivors, found)
     new_rows = merge.records_to_curated(added, keep=("run_seq",))
 
     per_run = ordered.groupBy("run_id", "run_seq", "run_start").agg(

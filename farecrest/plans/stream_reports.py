@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farecrest.plans.curation import bootstrap_curated
 from farecrest.session import run_dir
 from farecrest.sources import curated as store
-from farecrest.sources.tables import Tables
+from farecrest.sources.tables import Tables, table_path
 from farecrest.streaming import jobs
 
 
@@ -22,8 +22,7 @@ def stream_staged_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     work = run_dir(spark, "stream_staged_merge")
     path = f"{work}/booking_analytics"
     bootstrap_curated(spark, tables, path)
-    jobs.stream_staged_merge(spark, base_dir, path, f"{work}/_checkpoint",
-                             name_glob="booking_records.parquet")
+    jobs.stream_staged_merge(spark, table_path(base_dir, "booking_records"), path, f"{work}/_checkpoint")
     return store.read_curated(spark, path)
 
 
@@ -33,8 +32,8 @@ def document_ingest_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     work = run_dir(spark, "document_ingest_stream")
     path = f"{work}/booking_analytics"
     bootstrap_curated(spark, tables, path)
-    jobs.stream_document_intake(spark, base_dir, tables.ocr_documents, path, work,
-                                f"{work}/_checkpoint", name_glob="arrivals.parquet")
+    jobs.stream_document_intake(spark, table_path(base_dir, "arrivals"), tables.ocr_documents, path, work,
+                                f"{work}/_checkpoint")
     return store.read_curated(spark, path)
 
 
@@ -42,8 +41,7 @@ def stream_error_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly error counts per log group after streaming all log lines."""
     work = run_dir(spark, "stream_error_counts")
     out = f"{work}/hourly_errors"
-    jobs.stream_error_counts(spark, base_dir, out, f"{work}/_checkpoint",
-                             name_glob="log_events.parquet")
+    jobs.stream_error_counts(spark, table_path(base_dir, "log_events"), out, f"{work}/_checkpoint")
     return spark.read.schema("hour timestamp, log_group string, errors bigint").parquet(out)
 
 
@@ -51,8 +49,7 @@ def stream_metric_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-minute counter sums after streaming all metric points."""
     work = run_dir(spark, "stream_metric_windows")
     out = f"{work}/metric_windows"
-    jobs.stream_metric_windows(spark, base_dir, out, f"{work}/_checkpoint",
-                               name_glob="metric_points.parquet")
+    jobs.stream_metric_windows(spark, table_path(base_dir, "metric_points"), out, f"{work}/_checkpoint")
     return spark.read.schema(
         "window_start timestamp, namespace string, metric string, dims_key string, "
         "total double, points bigint").parquet(out)

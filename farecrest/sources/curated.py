@@ -17,6 +17,7 @@ import datetime as dt
 import json
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,6 +82,21 @@ class _FileSystem:
         self._fs.delete(self.path(p), True)
 
 
+def _claim_part(fs: _FileSystem, path: str, number: int) -> str:
+    """The first free part from ``number`` on, taken by creating a file that only one writer can create."""
+    while True:
+        part = f"part={number}"
+        try:
+            fs.write_text(f"{path}/_claims/{part}", "")
+        except Py4JJavaError as error:
+            if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+                raise
+        else:
+            if not fs.exists(f"{path}/{part}"):
+                return part
+        number += 1
+
+
 def _part_names(spark: SparkSession, path: str) -> list[str]:
     return [d for d in _FileSystem(spark, path).list_dirs(path) if d.startswith("part=")]
 
@@ -126,7 +142,7 @@ def publish_curated(spark: SparkSession, df: DataFrame, path: str,
         if staged != expected_rows:
             fs.delete_own(staging)
             raise RuntimeError(f"staged {staged} rows, expected {expected_rows}; table unchanged")
-    part = f"part={number}"
+    part = _claim_part(fs, path, number)
     if not fs.rename(staging, f"{path}/{part}"):
         raise RuntimeError(f"could not promote {staging}")
     return part
@@ -163,7 +179,7 @@ def promote_staged_part(spark: SparkSession, staging: str, path: str, sub: str,
     if staged_rows != expected_rows:
         raise RuntimeError(f"staged {staged_rows} rows in {sub}, expected {expected_rows}")
     number = 1 + max((int(n.split("=", 1)[1]) for n in parts), default=-1)
-    part = f"part={number}"
+    part = _claim_part(fs, path, number)
     if not fs.rename(folder, f"{path}/{part}"):
         raise RuntimeError(f"could not promote {folder}")
     return part

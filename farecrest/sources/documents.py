@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farecrest.operators.extract import DOCUMENT_EXTENSIONS, is_document, last_extension
+from farecrest.sources.staged import MICROSECONDS
 from farecrest.sources.tables import OCR_DOCUMENTS_SCHEMA
 
 
@@ -37,7 +38,7 @@ def archive_blocks(documents: DataFrame, path: str) -> None:
     (documents.withColumn("run_id", F.col("etag"))
      .repartition("run_id")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").json(path))
+     .partitionBy("run_id").option("timestampFormat", MICROSECONDS).json(path))
 
 
 def read_blocks(spark: SparkSession, path: str) -> DataFrame:

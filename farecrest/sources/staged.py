@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from farecrest.contract import RECORD_FIELDS, STAGED_SCHEMA
 
+# JSON output cuts timestamps to milliseconds unless told otherwise.
+MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+
 
 def read_staged_records(spark: SparkSession, path: str) -> DataFrame:
     """Read staged JSON Lines with the declared schema.
@@ -45,6 +48,7 @@ def write_staged_records(records: DataFrame, path: str) -> None:
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run_id")
         .option("encoding", "UTF-8")
+        .option("timestampFormat", MICROSECONDS)
         .json(path)
     )
 

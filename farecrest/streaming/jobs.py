@@ -9,8 +9,7 @@ the sinks make a replayed micro-batch harmless:
 * windowed counts are kept as Spark state and each micro-batch replaces the
   result table with the complete current counts, so a replay rewrites the same rows.
 
-Sources are folders of Parquet files; ``name_glob`` narrows a folder to the
-files of one table. A stream with ``availableNow`` processes what is there and stops; running it
+A source is one table: a folder of Parquet files, or a single file. A stream with ``availableNow`` processes what is there and stops; running it
 again with the same checkpoint resumes where it stopped.
 """
 
@@ -40,26 +39,27 @@ def _run(query_builder, checkpoint: str):
     return query
 
 
-def _file_stream(spark: SparkSession, schema, path: str, max_files: int | None,
-                 name_glob: str | None) -> DataFrame:
-    """Parquet files arriving in folder ``path`` (only names matching ``name_glob``)."""
+def _file_stream(spark: SparkSession, schema, path: str, max_files: int | None) -> DataFrame:
+    """Parquet files arriving in the table at ``path``, a folder or a single file.
+
+    Spark streams a single file only when a pattern names it, so the last
+    character is given as one.
+    """
+    path = path.rstrip("/")
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    if name_glob:
-        reader = reader.option("pathGlobFilter", name_glob)
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")
 
 
 def stream_staged_merge(spark: SparkSession, records_path: str, curated_path: str,
-                        checkpoint: str, max_files: int | None = None,
-                        name_glob: str | None = None) -> None:
+                        checkpoint: str, max_files: int | None = None) -> None:
     """Merge staged records arriving as Parquet files into the curated table.
 
     Each micro-batch is one insert-only merge (with its audit and, when rows
     are added, a backup); a restart or replay adds no row.
     """
-    records = _file_stream(spark, STAGED_SCHEMA, records_path, max_files, name_glob)
+    records = _file_stream(spark, STAGED_SCHEMA, records_path, max_files)
 
     def merge_batch(batch: DataFrame, epoch_id: int) -> None:
         with _MERGE_LOCK:
@@ -70,14 +70,14 @@ def stream_staged_merge(spark: SparkSession, records_path: str, curated_path: st
 
 def stream_document_intake(spark: SparkSession, arrivals_path: str, documents: DataFrame,
                            curated_path: str, work_dir: str, checkpoint: str,
-                           max_files: int | None = None, name_glob: str | None = None) -> None:
+                           max_files: int | None = None) -> None:
     """Continuous intake: each micro-batch of arrivals is extracted, normalized and merged.
 
     ``documents`` is the archive of OCR responses the runs are looked up in.
     Bad documents get ledger rows and never stop the stream; repeated events
     for a run add nothing to the table.
     """
-    arrivals = _file_stream(spark, ARRIVALS_SCHEMA, arrivals_path, max_files, name_glob)
+    arrivals = _file_stream(spark, ARRIVALS_SCHEMA, arrivals_path, max_files)
 
     def ingest_batch(batch: DataFrame, epoch_id: int) -> None:
         with _MERGE_LOCK:
@@ -93,13 +93,13 @@ def _replace_table(path: str):
 
 
 def stream_error_counts(spark: SparkSession, logs_path: str, out_path: str, checkpoint: str,
-                        max_files: int | None = None, name_glob: str | None = None) -> None:
+                        max_files: int | None = None) -> None:
     """Hourly error-line counts per log group, kept up to date as log lines stream in.
 
     Error lines are deduplicated by event id in streaming state (only error
     lines' ids are kept), and counted in their own hour however late they arrive.
     """
-    logs = _file_stream(spark, LOG_EVENTS_SCHEMA, logs_path, max_files, name_glob)
+    logs = _file_stream(spark, LOG_EVENTS_SCHEMA, logs_path, max_files)
     errors = logs.filter(obs.is_error_line(F.col("message"))).dropDuplicates(["event_id"])
     counts = errors.groupBy(F.date_trunc("hour", "ts").alias("hour"), "log_group").agg(
         F.count(F.lit(1)).alias("errors"))
@@ -108,9 +108,9 @@ def stream_error_counts(spark: SparkSession, logs_path: str, out_path: str, chec
 
 
 def stream_metric_windows(spark: SparkSession, points_path: str, out_path: str, checkpoint: str,
-                          max_files: int | None = None, name_glob: str | None = None) -> None:
+                          max_files: int | None = None) -> None:
     """Five-minute counter sums kept up to date as metric points stream in, late ones included."""
-    points = _file_stream(spark, METRIC_POINTS_SCHEMA, points_path, max_files, name_glob)
+    points = _file_stream(spark, METRIC_POINTS_SCHEMA, points_path, max_files)
     sums = obs.metric_window_sums(points)
     _run(sums.writeStream.outputMode("complete").foreachBatch(_replace_table(out_path)),
          checkpoint)

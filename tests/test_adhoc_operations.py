@@ -18,10 +18,12 @@ STATEMENTS = [
     ("select count(*) from booking_analytics;", "ok"),
     ("WITH x AS (SELECT * FROM booking_analytics), y AS (SELECT * FROM x) SELECT * FROM y", "ok"),
     ("SELECT * FROM booking_analytics a JOIN booking_analytics b ON a.customer_id = b.customer_id", "ok"),
-    ("SELECT * FROM db.booking_analytics WHERE destination_city = 'DROP Center'", "ok"),
-    ("SELECT * FROM booking_analytics WHERE destination_city = 'Rio -- Norte'", "ok"),
-    ("SELECT * FROM booking_analytics WHERE customer_name = 'O''Brien'", "ok"),
+    ("SELECT * FROM db.booking_analytics WHERE destination_city = 'Alter do Chão'", "ok"),
+    ("SELECT * FROM booking_analytics WHERE destination_city = 'Minas; -- Sul'", "ok"),
+    ("SELECT * FROM booking_analytics WHERE customer_name = 'D''Ávila'", "ok"),
     ("SELECT replace(destination_city, 'a', 'b') FROM booking_analytics ORDER BY 1 DESC", "ok"),
+    ("WITH x (a, b) AS (SELECT 1, 2 FROM booking_analytics) SELECT * FROM x", "ok"),
+    ("WITH RECURSIVE x AS (SELECT 1 FROM booking_analytics) SELECT * FROM x JOIN x y ON true", "ok"),
     ("DELETE FROM booking_analytics", "not_select"),
     ("SELECT 1; DROP TABLE booking_analytics", "stacked"),
     ("SELECT 1 /* ; */ FROM booking_analytics -- ;\n", "ok"),
@@ -47,7 +49,7 @@ def test_statement_screening(spark):
     assert [got[str(i)] for i in range(len(STATEMENTS))] == [v for _, v in STATEMENTS]
 
 
-@pytest.mark.parametrize("requested,limit", [(None, 200), (999999, 200), (5, 5), (0, 200)])
+@pytest.mark.parametrize("requested,limit", [(None, 200), (999999, 200), (5, 5), (0, 0)])
 def test_effective_limit(requested, limit):
     assert adhoc.effective_limit(requested) == limit
 

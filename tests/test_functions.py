@@ -20,8 +20,8 @@ def one_column(spark, values, fn, kind="string"):
 
 
 AMOUNTS = [
-    ("$1,850.00", 1850.0), ("1.850,00", 1850.0), ("1850", 1850.0), ("USD 740.50", 740.5),
-    ("  980,5 ", 980.5), ("0.00", 0.0), ("", None), ("N/A", None), (None, None),
+    (None, None), ("", None), ("pendiente", None), ("415", 415.0), ("EUR 96.20", 96.2), ("€ 12,310.75", 12310.75),
+    ("12.310,75", 12310.75), ("\t77,5", 77.5), ("0", 0.0),
     ("1.850", 1.85), ("1,850", 1850.0), ("1.234.567", None), ("1,234,56", None), ("5-", None),
     ("(100)", 100.0), ("-20", -20.0), ("-", None), (".", None), (",", None), ("2.675", 2.68),
 ]

@@ -27,25 +27,25 @@ HEADER = ["Booking ID", "Fecha", "Customer ID", "Cliente", "País", "Destino", "
           "Método Pago"]
 # (id, destination, product, status, total, payment, payment status, method)
 BATCH_A = [
-    ("B900001", "Madrid", "package", "confirmed", "$1,850.00", "1.850,00", "approved", "Credit Card"),
-    ("B900002", "Salvador de Bahia", "flight", "confirmed", "USD 740.50", "740,50", "approved", "debit card"),
-    ("B900003", "Cusco", "hotel", "confirmed", "980", "600.00", "approved", "BANK-TRANSFER"),
-    ("B900004", "Bariloche", "package", "cancelled", "1320", "0", "rejected", "credit_card"),
-    ("B900005", "Punta del Este", "hotel", "confirmed", "560.75", "560.75", "approved", "wallet"),
-    ("B900006", "Valparaiso", "flight", "pending", "430.00", "0.00", "pending", "debit_card"),
-    ("B900007", "Iguazu", "package", "confirmed", "1590.90", "1590.90", "approved", "credit card"),
-    ("B900008", "Florianopolis", "hotel", "confirmed", "820", "820", "approved", "Cash"),
+    ("K55101", "Lisbon", "package", "confirmed", "$2,140.00", "2.140,00", "approved", "Credit Card"),
+    ("K55102", "Porto Alegre", "flight", "confirmed", "USD 655.25", "655,25", "approved", "debit card"),
+    ("K55103", "Arequipa", "hotel", "confirmed", "900", "450.00", "approved", "BANK-TRANSFER"),
+    ("K55104", "Mendoza", "package", "cancelled", "1275", "0", "rejected", "credit_card"),
+    ("K55105", "Paraty", "hotel", "confirmed", "318.40", "318.40", "approved", "wallet"),
+    ("K55106", "Antofagasta", "flight", "pending", "505.00", "0.00", "pending", "debit_card"),
+    ("K55107", "Foz", "package", "confirmed", "1730.15", "1730.15", "approved", "credit card"),
+    ("K55108", "Natal", "hotel", "confirmed", "640", "640", "approved", "Cash"),
 ]
 # Expected: approved amount, gap, coverage (2 decimals), last method.
 EXPECTED_A = {
-    "B900001": (1850.0, 0.0, 100.0, "credit_card"),
-    "B900002": (740.5, 0.0, 100.0, "debit_card"),
-    "B900003": (600.0, 380.0, 61.22, "bank_transfer"),
-    "B900004": (0.0, 1320.0, 0.0, None),
-    "B900005": (560.75, 0.0, 100.0, "wallet"),
-    "B900006": (0.0, 430.0, 0.0, None),
-    "B900007": (1590.9, 0.0, 100.0, "credit_card"),
-    "B900008": (820.0, 0.0, 100.0, "cash"),
+    "K55101": (2140.0, 0.0, 100.0, "credit_card"),
+    "K55102": (655.25, 0.0, 100.0, "debit_card"),
+    "K55103": (450.0, 450.0, 50.0, "bank_transfer"),
+    "K55104": (0.0, 1275.0, 0.0, None),
+    "K55105": (318.40, 0.0, 100.0, "wallet"),
+    "K55106": (0.0, 505.0, 0.0, None),
+    "K55107": (1730.15, 0.0, 100.0, "credit_card"),
+    "K55108": (640.0, 0.0, 100.0, "cash"),
 }
 
 
@@ -68,10 +68,10 @@ def test_batch_a_gives_eight_records(spark):
     batch = normalized(spark, batch_a_grid())
     records = {r["booking_id"]: r for r in batch.records.collect()}
     assert len(records) == 8 and batch.rejects.count() == 0
-    r = records["B900001"]
-    assert (r["total_amount"], r["payment_amount"], r["payment_method"]) == (1850.0, 1850.0, "credit_card")
+    r = records["K55101"]
+    assert (r["total_amount"], r["payment_amount"], r["payment_method"]) == (2140.0, 2140.0, "credit_card")
     assert r["booking_date"] == "2026-08-20" and r["customer_name"] == "Ana Pérez"
-    assert records["B900003"]["payment_method"] == "bank_transfer"
+    assert records["K55103"]["payment_method"] == "bank_transfer"
 
 
 def test_rejects_blank_rows_and_warnings(spark):
@@ -99,7 +99,7 @@ def test_rejects_blank_rows_and_warnings(spark):
     assert [(w["booking_id"], w["missing"]) for w in warn] == [("B4", ["airline", "hotel_name"])]
     summary = batch.summary.first()
     assert (summary["accepted"], summary["rejected"]) == (9, 4)
-    assert summary["booking_ids"][:2] == ["B900001", "B900002"]
+    assert summary["booking_ids"][:2] == ["K55101", "K55102"]
 
 
 def test_cut_off_headers_fail_the_gate(spark):
@@ -121,8 +121,8 @@ def test_rightmost_column_wins_and_shuffled_columns_map(spark):
     shuffled[1][-1] = "999"
     batch = normalized(spark, shuffled)
     records = {r["booking_id"]: r for r in batch.records.collect()}
-    assert records["B900001"]["total_amount"] == 999.0
-    assert records["B900002"]["total_amount"] == 740.5
+    assert records["K55101"]["total_amount"] == 999.0
+    assert records["K55102"]["total_amount"] == 655.25
 
 
 def _records_frame(spark, rows):
@@ -144,7 +144,7 @@ def test_merge_derives_curated_rows_and_is_idempotent(spark, small_dir):
     first = merge_into_curated(spark, path, _staged_a(spark))
     assert first.audit["inserted"] == 8 and first.table.count() == before + 8
     assert first.backup is not None
-    rows = {r["booking_id"]: r for r in first.table.filter(F.col("booking_id").startswith("B9000"))
+    rows = {r["booking_id"]: r for r in first.table.filter(F.col("booking_id").startswith("K5510"))
             .collect()}
     for bid, (approved, gap, coverage, method) in EXPECTED_A.items():
         r = rows[bid]
@@ -152,7 +152,7 @@ def test_merge_derives_curated_rows_and_is_idempotent(spark, small_dir):
         assert r["payment_gap"] == pytest.approx(gap)
         assert round(r["payment_coverage_pct"], 2) == coverage
         assert r["last_payment_method"] == method
-    assert rows["B900002"]["hotel_name"] is None and rows["B900003"]["airline"] is None
+    assert rows["K55102"]["hotel_name"] is None and rows["K55103"]["airline"] is None
     again = merge_into_curated(spark, path, _staged_a(spark, run="runA2"))
     assert again.audit["inserted"] == 0 and again.backup is None
     assert again.table.count() == before + 8

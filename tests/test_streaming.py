@@ -10,7 +10,7 @@ from farecrest.operators import merge, observability as obs
 from farecrest.plans.curation import bootstrap_curated, curated_plan
 from farecrest.session import run_dir
 from farecrest.sources import curated as store
-from farecrest.sources.tables import Tables
+from farecrest.sources.tables import Tables, table_path
 from farecrest.streaming import jobs
 
 
@@ -68,8 +68,7 @@ def test_stream_metric_windows_equal_batch(spark, small_dir):
     tables = Tables(spark, small_dir)
     work = run_dir(spark, "test-stream-metrics")
     out = f"{work}/out"
-    jobs.stream_metric_windows(spark, small_dir, out, f"{work}/_checkpoint",
-                               name_glob="metric_points.parquet")
+    jobs.stream_metric_windows(spark, table_path(small_dir, "metric_points"), out, f"{work}/_checkpoint")
     got = sorted(map(str, spark.read.parquet(out).collect()))
     want = sorted(map(str, obs.metric_window_sums(tables.metric_points).collect()))
     assert got == want
