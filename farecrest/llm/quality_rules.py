@@ -86,9 +86,9 @@ BASE_RULES = (
 # Thresholds are far from those of ordinary prose in languages written with spaces.
 PROSE_RULES = (
     Rule("many_symbols", lambda text, w: 10 * symbol_count(text) > F.size(w)),
-    Rule("repeated_lines", lambda text, w: let(filled_lines(text), lambda lines:
-                                               10 * (F.size(lines) - F.size(F.array_distinct(lines)))
-                                               > 3 * F.size(lines))),
+    # One repeated line says nothing about a text of three, so a few must repeat.
+    Rule("repeated_lines", lambda text, w: let(filled_lines(text), lambda lines: let(
+        F.size(lines) - F.size(F.array_distinct(lines)), lambda again: (again >= 3) & (10 * again > 3 * F.size(lines))))),
     Rule("odd_word_length", lambda text, w: ~word_characters(w).between(2 * F.size(w), 25 * F.size(w))),
     Rule("shouting", lambda text, w: 2 * F.char_length(F.regexp_replace(text, r"[^\p{Lu}]+", ""))
          > word_characters(w)),

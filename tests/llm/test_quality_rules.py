@@ -39,6 +39,7 @@ def test_measures_equal_plain_counting(spark):
 
 def test_prose_stays_and_junk_goes(spark):
     good = [prose(10 + i, 120) for i in range(6)]
+    good.append("A heading\nA heading\n" + prose(16, 120).replace("\n", " "))  # one line of three repeats
     junk = [" | ".join(prose(20, 60).split()), prose(21, 60).upper(), "same line here\n" * 30, "too short", None]
     docs = documents(spark, good + junk)
     kept = q.keep_good_documents(docs)
