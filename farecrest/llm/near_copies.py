@@ -14,11 +14,15 @@ of A-Z. Two are linked when they share at least 0.8 of their distinct shingles
    times goes on as one row.
 3. Banding. Bands are fixed choices of eight registers; documents with an equal band
    share a bucket. Two documents just similar enough agree in some band with a
-   probability of over 0.99, while those of a loose family seldom do. In a bucket, documents are compared with its centre, the one that
-   shares most buckets of all, never all with all. A centre leaves the bucket
-   once compared, and further centres follow, eight times as many each time, until
-   every bucket is down to one group or one document: no pair in a bucket is lost.
-4. Verification with the exact shingle sets, for documents that share a bucket.
+   probability of over 0.99, while those of a loose family seldom do. In a bucket,
+   documents are compared with its centre, the one that shares most buckets of all,
+   never all with all. A centre leaves the bucket once compared, and further centres
+   follow, eight times as many each time, until every bucket is down to one group or
+   one document.
+4. Verification with the exact shingle sets, for documents that share a bucket. As
+   1 - Jaccard is a metric, two documents whose distances to their first centre differ
+   by more than the limit can't be similar enough, so they need no comparison: no
+   pair in a bucket is lost.
 
 NULL texts and texts without words are never linked. Rows that repeat a doc_id
 count as one document, similar to whatever one of its rows is similar to.
@@ -117,11 +121,11 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "shingles"])
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
-    """The pairs (a, b) whose exact shingle sets are similar enough."""
+def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs (a, b) with the Jaccard similarity of their exact shingle sets."""
     shared = F.size(F.array_intersect("shingles_a", "shingles_b"))
     return (pairs.join(sets.toDF("a", "shingles_a"), "a").join(sets.toDF("b", "shingles_b"), "b")
-            .where(shared >= similarity * (F.size("shingles_a") + F.size("shingles_b") - shared)).select("a", "b"))
+            .select("a", "b", (shared / (F.size("shingles_a") + F.size("shingles_b") - shared)).alias("similarity")))
 
 
 def _buckets(distinct: DataFrame) -> DataFrame:
@@ -151,26 +155,33 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         .select(F.col("doc_id").alias("a"), "b").where("a <> b")
     links = kept(links, "links-0")
     found, centres, step = None, 1, 0
+    pair = F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
+    by_company = Window.partitionBy("bucket").orderBy(F.desc("company"), "node")
     while not remaining.isEmpty():
         step += 1
-        by_company = Window.partitionBy("bucket").orderBy(F.desc("company"), "node")
         if centres == 1:
-            pairs = remaining.withColumn("centre", F.first("node").over(by_company)).where("node <> centre")
-            rest = remaining.withColumn("place", F.row_number().over(by_company)).where("place > 1").drop("place")
+            rest = remaining.withColumn("centre", F.first("node").over(by_company)).where("node <> centre")
+            pairs = rest
         else:
             placed = kept(remaining.withColumn("place", F.row_number().over(by_company)), f"placed-{step}")
-            pairs = remaining.join(placed.where(F.col("place") <= centres).select(
-                "bucket", F.col("node").alias("centre"), F.col("component").alias("reached")), "bucket") \
-                .where("component <> reached")  # the others are linked already
+            near = placed.where(F.col("place") <= centres).select(
+                F.col("bucket").alias("in"), F.col("node").alias("centre"), F.col("component").alias("reached"),
+                F.col("apart").alias("centre_apart"))
+            pairs = remaining.join(near, (F.col("bucket") == F.col("in")) & (F.col("component") != F.col("reached"))
+                                   & (F.abs(F.col("apart") - F.col("centre_apart")) <= 1 - similarity + 1e-9))
             rest = placed.where(F.col("place") > centres).drop("place")
-        pairs = pairs.select(F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")).distinct()
-        new = kept(_verified(kept(pairs, f"pairs-{step}"), sets, similarity), f"verified-{step}")
+        compared = kept(_compared(kept(pairs.select(*pair).distinct(), f"pairs-{step}"), sets), f"compared-{step}")
+        new = compared.where(F.col("similarity") >= similarity).select("a", "b")
         found = new if found is None else found.union(new)
         groups = connected_components(found)
         rest = rest.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_buckets = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low < high").select("bucket")
-        remaining = kept(rest.join(open_buckets, "bucket", "left_semi"), f"buckets-{step}")
+        rest = rest.join(open_buckets, "bucket", "left_semi")
+        if centres == 1:
+            rest = rest.select("bucket", "node", "company", "component", *pair).join(compared, ["a", "b"]) \
+                .select("bucket", "node", "company", "component", (1 - F.col("similarity")).alias("apart"))
+        remaining = kept(rest, f"buckets-{step}")
         centres *= 8
     groups = connected_components(links if found is None else links.union(found))
     return docs.select("doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
