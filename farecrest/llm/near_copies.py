@@ -21,8 +21,9 @@ of A-Z. Two are linked when they share at least 0.8 of their distinct shingles
    one document.
 4. Verification with the exact shingle sets, for documents that share a bucket. As
    1 - Jaccard is a metric, two documents whose distances to their first centre differ
-   by more than the limit can't be similar enough, so they need no comparison: no
-   pair in a bucket is lost.
+   by more than the limit can't be similar enough, so they need no comparison. Nor do
+   two with too many shingles that no other document left has. Both rules are exact:
+   no pair in a bucket is lost.
 
 NULL texts and texts without words are never linked. Rows that repeat a doc_id
 count as one document, similar to whatever one of its rows is similar to.
@@ -128,6 +129,21 @@ def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             .select("a", "b", (shared / (F.size("shingles_a") + F.size("shingles_b") - shared)).alias("similarity")))
 
 
+def _shareable(nodes: DataFrame, sets: DataFrame) -> DataFrame:
+    """Per node the size of its shingle set, and how many of its shingles another node has too.
+
+    For an id with several texts: the smallest size, and all shingles of the largest.
+    """
+    mine = sets.withColumnRenamed("doc_id", "node").join(nodes.select("node").distinct(), "node", "left_semi")
+    alone = (mine.select("node", F.explode("shingles").alias("shingle")).groupBy("shingle")
+             .agg(F.min("node").alias("node"), F.max("node").alias("last")).where("node = last")
+             .groupBy("node").agg(F.count("*").alias("alone")))
+    sizes = mine.groupBy("node").agg(F.min(F.size("shingles")).alias("size"), F.max(F.size("shingles")).alias("largest"),
+                                     F.count("*").alias("texts"))
+    return sizes.join(alone, "node", "left").select("node", "size", (
+        F.col("largest") - F.when(F.col("texts") == 1, F.coalesce("alone", F.lit(0))).otherwise(0)).alias("shareable"))
+
+
 def _buckets(distinct: DataFrame) -> DataFrame:
     """Members of all buckets with company: bucket, node, and how many companions the node has in all."""
     return (distinct.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
@@ -166,22 +182,26 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
             placed = kept(remaining.withColumn("place", F.row_number().over(by_company)), f"placed-{step}")
             near = placed.where(F.col("place") <= centres).select(
                 F.col("bucket").alias("in"), F.col("node").alias("centre"), F.col("component").alias("reached"),
-                F.col("apart").alias("centre_apart"))
+                F.col("apart").alias("centre_apart"), F.col("size").alias("centre_size"), F.col("shareable").alias("centre_shareable"))
+            most = F.least("shareable", "centre_shareable")
             pairs = remaining.join(near, (F.col("bucket") == F.col("in")) & (F.col("component") != F.col("reached"))
-                                   & (F.abs(F.col("apart") - F.col("centre_apart")) <= 1 - similarity + 1e-9))
+                                   & (F.abs(F.col("apart") - F.col("centre_apart")) <= 1 - similarity + 1e-9)
+                                   & (most >= similarity * (F.col("size") + F.col("centre_size") - most) - 1e-6))
             rest = placed.where(F.col("place") > centres).drop("place")
         compared = kept(_compared(kept(pairs.select(*pair).distinct(), f"pairs-{step}"), sets), f"compared-{step}")
         new = compared.where(F.col("similarity") >= similarity).select("a", "b")
         found = new if found is None else found.union(new)
         groups = connected_components(found)
-        rest = rest.drop("component").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+        rest = rest.drop("component", "size", "shareable").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_buckets = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low < high").select("bucket")
         rest = rest.join(open_buckets, "bucket", "left_semi")
         if centres == 1:
             rest = rest.select("bucket", "node", "company", "component", *pair).join(compared, ["a", "b"]) \
                 .select("bucket", "node", "company", "component", (1 - F.col("similarity")).alias("apart"))
-        remaining = kept(rest, f"buckets-{step}")
+        rest = kept(rest, f"open-{step}")
+        remaining = kept(rest.join(_shareable(rest, sets), "node").where(F.col("shareable") >= similarity * F.col("size") - 1e-6),
+                         f"buckets-{step}")
         centres *= 8
     groups = connected_components(links if found is None else links.union(found))
     return docs.select("doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
