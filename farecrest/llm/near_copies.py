@@ -23,7 +23,8 @@ of A-Z. Two are linked when they share at least 0.8 of their distinct shingles
    1 - Jaccard is a metric, two documents whose distances to their first centre differ
    by more than the limit can't be similar enough, so they need no comparison. Nor do
    two with too many shingles that no other document left has. Both rules are exact:
-   no pair in a bucket is lost.
+   no pair in a bucket is lost. After the first centres, a pair is compared only in
+   the first of the buckets it shares.
 
 NULL texts and texts without words are never linked. Rows that repeat a doc_id
 count as one document, similar to whatever one of its rows is similar to.
@@ -31,11 +32,11 @@ count as one document, similar to whatever one of its rows is similar to.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farecrest.llm.columns import read_table
@@ -47,6 +48,8 @@ SIMILARITY = 0.8
 REGISTERS = 64
 BANDS = np.stack([np.random.default_rng(i).choice(REGISTERS, 8, replace=False) for i in range(48)])
 _ELEMENT_BITS = np.uint64(48)
+# Size in bits of the filter of documents with company: 8 MB, however many documents there are.
+FILTER_BITS, _BITMAP_BITS = 1 << 26, 1 << 15
 
 
 def _uniform(x: np.ndarray) -> np.ndarray:
@@ -111,15 +114,35 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ], ["doc_id", "set_a", "set_b", "bands"])
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """doc_id and its distinct shingles as 32-bit numbers."""
-    for batch in batches:
-        for ids, shingles, _, rows in _shingle_sets(batch):
-            firsts = np.append(np.flatnonzero(np.diff(rows, prepend=-1)), len(rows)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
-                ids.cast(pa.int64()),
-                pa.ListArray.from_arrays(pa.array(firsts), pa.array(shingles.astype(np.uint32).view(np.int32))),
-            ], ["doc_id", "shingles"])
+def _slot(doc_id: str) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(FILTER_BITS))
+
+
+def _filter_bits(nodes: DataFrame) -> np.ndarray:
+    """A bit for every slot of the filter that holds a node."""
+    bits = np.zeros((FILTER_BITS // _BITMAP_BITS, _BITMAP_BITS // 8), np.uint8)
+    for row in (nodes.select(_slot("node").alias("slot")).groupBy(F.floor(F.col("slot") / _BITMAP_BITS).alias("part"))
+                .agg(F.bitmap_construct_agg(F.col("slot") % _BITMAP_BITS).alias("bits")).toLocalIterator()):
+        bits[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return bits.reshape(-1)
+
+
+def _sets(bits: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A task that gives doc_id and its distinct shingles as 32-bit numbers, for documents in the filter.
+
+    Some others pass too, the more the fuller the filter is; they cost space only.
+    """
+    def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = batch.column("slot").to_numpy()
+            wanted = batch.filter(pa.array((bits[slots >> 3] >> (slots & 7).astype(np.uint8)) & 1 == 1))
+            for ids, shingles, _, rows in _shingle_sets(wanted):
+                firsts = np.append(np.flatnonzero(np.diff(rows, prepend=-1)), len(rows)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([
+                    ids.cast(pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(firsts), pa.array(shingles.astype(np.uint32).view(np.int32))),
+                ], ["doc_id", "shingles"])
+    return found
 
 
 def _compared(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -165,8 +188,8 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     signatures = kept(texts.mapInArrow(_signatures, "doc_id long, set_a long, set_b long, bands array<long>"), "signatures")
     distinct = signatures.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands"))
     remaining = kept(_buckets(distinct), "buckets-0")
-    sets = kept(texts.join(remaining.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi")
-                .mapInArrow(_sets, "doc_id long, shingles array<int>"), "sets")
+    sets = kept(texts.withColumn("slot", _slot("doc_id"))
+                .mapInArrow(_sets(_filter_bits(remaining)), "doc_id long, shingles array<int>"), "sets")
     links = signatures.join(distinct.select("set_a", "set_b", F.col("doc_id").alias("b")), ["set_a", "set_b"]) \
         .select(F.col("doc_id").alias("a"), "b").where("a <> b")
     links = kept(links, "links-0")
@@ -182,11 +205,13 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
             placed = kept(remaining.withColumn("place", F.row_number().over(by_company)), f"placed-{step}")
             near = placed.where(F.col("place") <= centres).select(
                 F.col("bucket").alias("in"), F.col("node").alias("centre"), F.col("component").alias("reached"),
-                F.col("apart").alias("centre_apart"), F.col("size").alias("centre_size"), F.col("shareable").alias("centre_shareable"))
+                F.col("apart").alias("centre_apart"), F.col("size").alias("centre_size"), F.col("shareable").alias("centre_shareable"),
+                F.col("places").alias("centre_places"))
             most = F.least("shareable", "centre_shareable")
             pairs = remaining.join(near, (F.col("bucket") == F.col("in")) & (F.col("component") != F.col("reached"))
                                    & (F.abs(F.col("apart") - F.col("centre_apart")) <= 1 - similarity + 1e-9)
-                                   & (most >= similarity * (F.col("size") + F.col("centre_size") - most) - 1e-6))
+                                   & (most >= similarity * (F.col("size") + F.col("centre_size") - most) - 1e-6)
+                                   & (F.array_min(F.array_intersect("places", "centre_places")) == F.col("bucket")))
             rest = placed.where(F.col("place") > centres).drop("place")
         compared = kept(_compared(kept(pairs.select(*pair).distinct(), f"pairs-{step}"), sets), f"compared-{step}")
         new = compared.where(F.col("similarity") >= similarity).select("a", "b")
@@ -198,7 +223,8 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         rest = rest.join(open_buckets, "bucket", "left_semi")
         if centres == 1:
             rest = rest.select("bucket", "node", "company", "component", *pair).join(compared, ["a", "b"]) \
-                .select("bucket", "node", "company", "component", (1 - F.col("similarity")).alias("apart"))
+                .select("bucket", "node", "company", "component", (1 - F.col("similarity")).alias("apart"),
+                        F.collect_set("bucket").over(Window.partitionBy("node")).alias("places"))
         rest = kept(rest, f"open-{step}")
         remaining = kept(rest.join(_shareable(rest, sets), "node").where(F.col("shareable") >= similarity * F.col("size") - 1e-6),
                          f"buckets-{step}")
