@@ -167,6 +167,11 @@ def _shareable(nodes: DataFrame, sets: DataFrame) -> DataFrame:
         F.col("largest") - F.when(F.col("texts") == 1, F.coalesce("alone", F.lit(0))).otherwise(0)).alias("shareable"))
 
 
+def _to_smallest(groups: DataFrame) -> DataFrame:
+    """One link per node, to the smallest of its group, in place of all links found so far."""
+    return groups.where("node <> component").toDF("a", "b")
+
+
 def _buckets(distinct: DataFrame) -> DataFrame:
     """Members of all buckets with company: bucket, node, and how many companions the node has in all."""
     return (distinct.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
@@ -193,7 +198,7 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
     links = signatures.join(distinct.select("set_a", "set_b", F.col("doc_id").alias("b")), ["set_a", "set_b"]) \
         .select(F.col("doc_id").alias("a"), "b").where("a <> b")
     links = kept(links, "links-0")
-    found, centres, step = None, 1, 0
+    groups, centres, step = None, 1, 0
     pair = F.least("node", "centre").alias("a"), F.greatest("node", "centre").alias("b")
     by_company = Window.partitionBy("bucket").orderBy(F.desc("company"), "node")
     while not remaining.isEmpty():
@@ -215,8 +220,10 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
             rest = placed.where(F.col("place") > centres).drop("place")
         compared = kept(_compared(kept(pairs.select(*pair).distinct(), f"pairs-{step}"), sets), f"compared-{step}")
         new = compared.where(F.col("similarity") >= similarity).select("a", "b")
-        found = new if found is None else found.union(new)
-        groups = connected_components(found)
+        if groups is None:
+            groups = connected_components(new)
+        elif not new.isEmpty():
+            groups = connected_components(_to_smallest(groups).union(new))
         rest = rest.drop("component", "size", "shareable").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         open_buckets = rest.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")) \
             .where("low < high").select("bucket")
@@ -229,7 +236,7 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
         remaining = kept(rest.join(_shareable(rest, sets), "node").where(F.col("shareable") >= similarity * F.col("size") - 1e-6),
                          f"buckets-{step}")
         centres *= 8
-    groups = connected_components(links if found is None else links.union(found))
+    groups = connected_components(links if groups is None else links.union(_to_smallest(groups)))
     return docs.select("doc_id").join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left") \
         .select("doc_id", F.coalesce("component", "doc_id").alias("group_id"))
 
