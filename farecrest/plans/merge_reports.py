@@ -2,8 +2,9 @@
 
 The publishing jobs (``curated_bootstrap``, ``staged_merge``,
 ``run_by_run_merge``) write real tables under the session's shared folder and
-return what they published, read back. The checks after a merge evaluate the
-merged table as a lazy plan over the same inputs, since they only read it.
+return what they published, read back. So do ``before_after_delta`` and
+``post_merge_validation``, which check the stored table; the other checks after a
+merge evaluate the merged table as a lazy plan over the same inputs.
 """
 
 from __future__ import annotations
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from farecrest.operators import merge, metrics, quality
 from farecrest.operators.adhoc import bounded_result
 from farecrest.operators.curate import orphan_bookings
-from farecrest.plans.curation import (bootstrap_curated, curated_plan, merge_into_curated,
+from farecrest.plans.curation import (MergeResult, bootstrap_curated, curated_plan, merge_into_curated,
                                       merge_runs_into_curated)
 from farecrest.session import run_dir
+from farecrest.sources import curated as store
 from farecrest.sources.tables import Tables
 
 # The booking id prefix of the intake batch checked after a merge.
@@ -94,19 +96,27 @@ def _anchor(before: DataFrame) -> DataFrame:
     return metrics.top_destinations(before, 1).select(F.col("destination_city").alias("_anchor"))
 
 
-def _before_after(spark: SparkSession, base_dir: str) -> DataFrame:
+def _published_merge(spark: SparkSession, base_dir: str) -> tuple[DataFrame, MergeResult]:
+    """Publish the curated table and merge all staged records; the table before, from its snapshot, and the merge."""
     tables = Tables(spark, base_dir)
-    before = curated_plan(tables)
-    added = merge.new_curated_rows(before, tables.booking_records)
-    after = merge.union_canonical(before, added)
+    path = f"{run_dir(spark, 'checked_merge')}/booking_analytics"
+    bootstrap_curated(spark, tables, path)
+    result = merge_into_curated(spark, path, tables.booking_records)
+    return (store.read_backup(spark, result.backup) if result.backup else result.table), result
+
+
+def _stored_delta(spark: SparkSession, base_dir: str, before: DataFrame, after: DataFrame) -> DataFrame:
+    """The moves between two stored states of the table against what the staged records should add."""
+    expected = merge.new_curated_rows(before, Tables(spark, base_dir).booking_records)
     anchor = _anchor(before).first()
     city = F.lit(anchor["_anchor"] if anchor else None).cast("string")
-    return quality.before_after_delta(before, after, city, batch=added)
+    return quality.before_after_delta(before, after, city, batch=expected)
 
 
 def before_after_delta(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts, sums and statuses must move by exactly what the merged batch added."""
-    return _before_after(spark, base_dir)
+    before, merged = _published_merge(spark, base_dir)
+    return _stored_delta(spark, base_dir, before, merged.table)
 
 
 def date_range_check(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -186,18 +196,15 @@ def post_bootstrap_validation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def post_merge_validation(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The invariant suite after a merge, one row per check."""
-    tables = Tables(spark, base_dir)
-    before = curated_plan(tables)
-    plan = merge.plan_merge(before, tables.booking_records)
-    plan.release()
-    after = merge.union_canonical(before, plan.new_rows)
+    """The invariant suite on the published table after a merge, one row per check."""
+    before, result = _published_merge(spark, base_dir)
+    after = result.table
     keys = quality.check_key_unique(after).select(
         (F.col("rows") - F.col("distinct_ids")).alias("duplicate_keys"),
-        (F.col("rows") - F.lit(plan.rows_before) - F.lit(plan.inserted)).alias("row_delta"))
+        (F.col("rows") - F.lit(result.audit["rows_before"]) - F.lit(result.audit["inserted"])).alias("row_delta"))
     suppliers = quality.check_supplier_coherence(after).select(
         F.col("violations").alias("supplier_violations"))
-    delta = _before_after(spark, base_dir).agg(
+    delta = _stored_delta(spark, base_dir, before, after).agg(
         F.count_if(~F.col("ok")).alias("delta_mismatches"))
     cohort = metrics.cohort_totals(after, COHORT_PREFIX).select(F.col("rows").alias("cohort_rows"))
     zero = _is_zero
