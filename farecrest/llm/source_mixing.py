@@ -5,9 +5,10 @@ more than ``max_epochs`` times. Sources above that limit are clamped to it and
 their excess is shared among the others by weight, until none is above: the
 water level rises, and each source fills up to its cap or to the level.
 
-The mix takes whole repetitions of every document of a source and, for the
-fraction left, an opening part of each one; a seeded offset rounds that part to
-whole words, so the words taken add up to the target and reruns agree.
+The mix takes whole repetitions of every document of a source. The fraction left
+goes to whole documents too, in an order drawn by a seeded hash, so it is a random
+sample and reruns agree. Only the document at which a source reaches its target is
+cut, so the words taken add up to the target, rounded down.
 
 A NULL source is a source of its own and comes last. NULL and empty texts have
 size 0 and are never taken. An empty table gives an empty mix.
@@ -15,7 +16,7 @@ size 0 and are never taken. An empty table gives an empty mix.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farecrest.llm.columns import BLANKS, read_table, words
@@ -24,6 +25,8 @@ from farecrest.session import run_dir
 WEIGHTS = (3, 1, 2)
 EPOCHS = 1.5
 MAX_EPOCHS = 2.0
+# Leading bits of a document's turn that name its slice: 1,024 slices of each source.
+_SLICE_BITS = 10
 
 
 def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: float = EPOCHS,
@@ -55,42 +58,71 @@ def source_targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs:
                 F.least("cap", F.coalesce(F.col("level") * F.col("weight"), F.col("cap"))).alias("target")))
 
 
-def seeded_fraction(*keys: Column, seed: int) -> Column:
-    """A number in [0, 1) that depends on the keys and the seed alone."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *keys), 11) / F.lit(float(1 << 53))
+def with_sizes(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``size``, the number of blank-separated words of its text, and ``text_hash``."""
+    return docs.withColumns({"size": F.size(words(F.col("text"))).cast("long"), "text_hash": F.xxhash64("text")})
 
 
-def with_sizes(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``size``, the number of blank-separated words of its text."""
-    return docs.withColumn("size", F.size(words(F.col("text"))).cast("long"))
+def _with_source(rows: DataFrame, sources: DataFrame) -> DataFrame:
+    """``rows`` with the columns that ``sources`` has for their source."""
+    return (rows.join(sources.withColumnRenamed("source", "of_source"), F.col("source").eqNullSafe(F.col("of_source")), "left")
+            .drop("of_source"))
+
+
+def _last_documents(sized: DataFrame, targets: DataFrame, folder: str) -> DataFrame:
+    """Per source the turn of the ``last`` document that its fraction reaches, and the words of it that are ``part`` of the mix.
+
+    Words are added up per slice of turns first, so only the documents of one slice
+    of each source are put in order, however many it has.
+    """
+    spark = sized.sparkSession
+    turns = sized.select("source", "size", "turn", F.shiftright("turn.hash", 64 - _SLICE_BITS).alias("slice"))
+    reached = (F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("size"))
+    by_slice, by_turn = (Window.partitionBy("source").orderBy(c).rowsBetween(Window.unboundedPreceding, 0) for c in ("slice", "turn"))
+    slices = turns.groupBy("source", "slice").agg(F.sum("size").alias("size")) \
+        .withColumn("before", F.sum("size").over(by_slice) - F.col("size"))
+    _with_source(slices, targets).where(reached) \
+        .select("source", F.col("slice").alias("last_slice"), F.col("before").alias("slices_before"), "rest") \
+        .write.parquet(f"{folder}/slices")
+    return (_with_source(turns, spark.read.parquet(f"{folder}/slices")).where("slice = last_slice")
+            .withColumn("before", F.col("slices_before") + F.sum("size").over(by_turn) - F.col("size")).where(reached)
+            .select("source", F.col("turn").alias("last"), (F.col("rest") - F.col("before")).alias("part")))
 
 
 def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: float = EPOCHS,
                 max_epochs: float = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """``sized`` documents with ``source_size``, ``target`` and ``taken`` words of each.
 
-    Columns with these names are replaced. The targets, one row per source, are
-    written first: with a known small size they reach the documents without a
+    Columns with these names are replaced, and ``text_hash`` goes. A document's turn
+    depends on its id and text; the row number only orders rows that are equal in
+    both, and is written with them so that it stays. What is known per source is
+    written too: with a known small size it reaches the documents without a
     shuffle, whatever share of the rows one source holds.
     """
     spark = sized.sparkSession
-    sized = sized.drop("source_size", "target", "taken")
-    path = f"{run_dir(spark, 'source-targets')}/targets"
+    folder = run_dir(spark, "source-mix")
+    turn = F.struct(F.xxhash64(F.lit(seed), "doc_id", "text_hash").alias("hash"), F.monotonically_increasing_id().alias("row"))
+    sized.drop("source_size", "target", "taken").withColumn("turn", turn).drop("text_hash").write.parquet(f"{folder}/sized")
+    sized = spark.read.parquet(f"{folder}/sized")
+    whole_words = F.floor("target")
+    some = F.col("source_size") > 0
     source_targets(sized.select("source", "size"), weights, epochs, max_epochs) \
-        .withColumnRenamed("source", "target_source").coalesce(1).write.parquet(path)
-    targets = spark.read.parquet(path)
-    share = F.col("target") / F.col("source_size")
-    offset = seeded_fraction(F.col("doc_id"), F.col("size"), seed=seed)
-    taken = F.when(F.col("size") == 0, F.lit(0)).otherwise(
-        F.least(F.floor(F.col("size") * share + offset), F.floor(F.col("size") * F.lit(max_epochs))))
-    return (sized.join(targets, F.col("source").eqNullSafe(F.col("target_source")), "left")
-            .drop("target_source").withColumn("taken", taken.cast("long")))
+        .withColumn("repeats", F.when(some, F.floor(whole_words / F.col("source_size"))).otherwise(0)) \
+        .withColumn("rest", F.when(some, whole_words - F.col("repeats") * F.col("source_size")).otherwise(0)) \
+        .coalesce(1).write.parquet(f"{folder}/targets")
+    targets = spark.read.parquet(f"{folder}/targets")
+    _last_documents(sized, targets, folder).write.parquet(f"{folder}/last")
+    fraction = F.when(F.col("turn") < F.col("last"), F.col("size")).when(F.col("turn") == F.col("last"), F.col("part")).otherwise(0)
+    return (_with_source(_with_source(sized, targets), spark.read.parquet(f"{folder}/last"))
+            .withColumn("taken", (F.col("repeats") * F.col("size") + fraction).cast("long"))
+            .drop("turn", "repeats", "rest", "last", "part"))
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:
-    """One row per copy that the mix takes: whole texts, then the opening part of a last one.
+    """One row per copy that the mix takes of a document.
 
-    ``copy`` counts from 0. The last copy ends after as many words as are left.
+    ``copy`` counts from 0. Copies are whole but for the document at which its source
+    reaches the target: its last copy ends after as many words as are left.
     """
     left = F.col("taken") - F.col("copy") * F.col("size")
     pieces = F.split(F.regexp_replace("text", f"^{BLANKS}", ""), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
@@ -102,6 +134,5 @@ def mixed_texts(mixed: DataFrame) -> DataFrame:
 
 def document_source_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """What the mixture takes from every document of a data folder."""
-    path = f"{run_dir(spark, 'document-sizes')}/sizes"
-    with_sizes(read_table(spark, base_dir, "documents")).select("doc_id", "source", "size").write.parquet(path)
-    return mix_sources(spark.read.parquet(path)).select("doc_id", "size", "source_size", "target", "taken")
+    sized = with_sizes(read_table(spark, base_dir, "documents")).select("doc_id", "source", "size", "text_hash")
+    return mix_sources(sized).select("doc_id", "size", "source_size", "target", "taken")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 from frames import documents, prose
+from pyspark.sql import functions as F
 
 from farecrest.llm import source_mixing as m
 
@@ -51,6 +52,24 @@ def test_targets_and_words_taken(spark):
     assert words == {r.doc_id: r.taken for r in rows if r.taken}
 
 
+def test_fractions_are_samples_of_whole_documents(spark):
+    texts = [prose(i, 5 + i % 40) for i in range(600)]
+    docs = documents(spark, texts, source=["a"] * 100 + ["b"] * 450 + [None] * 50)
+    repeated = documents(spark, [texts[0]] * 90, source="b").withColumn("doc_id", F.lit(7).cast("long"))
+    sized = m.with_sizes(docs.union(repeated))
+    rows = m.mix_sources(sized, epochs=1.0).collect()
+    for source in ("a", "b", None):
+        own = [r for r in rows if r.source == source]
+        assert sum(r.taken for r in own) == math.floor(own[0].target)
+        assert sum(r.taken % r.size > 0 for r in own) <= 1
+    once = {r.doc_id for r in rows if r.source == "b" and r.taken}
+    assert 100 < len(once) < 440 and min(once) < 150 and max(once) > 500
+    other = {r.doc_id for r in m.mix_sources(sized, epochs=1.0, seed=18).collect() if r.source == "b" and r.taken}
+    assert once != other
+    again = m.mix_sources(sized.repartition(7), epochs=1.0).collect()
+    assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in rows)
+
+
 def test_empty_and_wordless_tables(spark):
     assert m.mix_sources(m.with_sizes(documents(spark, []))).collect() == []
     rows = m.mix_sources(m.with_sizes(documents(spark, [None, " "]))).collect()
