@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from farecrest.llm.columns import let, read_table
 
 # Words of which each known sentence has at least one.
-SIGNAL = r"(?i)licen[sc]e|copyright|permission|redistribut|warrant"
+SIGNAL = r"(?i)licen[sc]e|copyright|permission|redistribut|warrant|reserved"
 
 # Identifier and normalised wording of known licence sentences. Wordings are
 # expressions over lower-case words with single blanks; the first that matches counts.
@@ -51,7 +51,7 @@ SENTENCES = (
     ("cc_by_sa", r".*licensed under (?:a )?cc by-sa 4\.0.*"),
     ("cc_by", r".*licensed under (?:a )?cc by 4\.0.*"),
     ("copyright", r"(?:portions )?copyright (?:c )?[0-9]{4}.*"),
-    ("reserved", r"all rights reserved.*copyright.*|copyright.*all rights reserved"),
+    ("reserved", r"all rights reserved(?:.*copyright.*)?|(?:copyright|(?:c )?[0-9]{4}).*all rights reserved"),
 )
 
 # Licences and the identifier sequences that state them, longer notices first.

@@ -25,3 +25,11 @@ def test_notices(spark):
     assert got[4].sentences == ["mit_grant", "mit_notice"] and got[4].left_over == []
     assert got[6].left_over == ["mit_notice"]
     assert recognise_licenses(documents(spark, [])).collect() == []
+
+
+def test_reserved_rights(spark):
+    texts = ["All rights reserved.", prose(1, 40) + "\nCopyright 2020 Example Ltd. All rights reserved.\n" + prose(2, 40),
+             "# (c) 2020 Example Ltd, all rights\n# reserved.", "We reserved a table. Rights matter."]
+    got = rows_by(recognise_licenses(documents(spark, texts)), "doc_id")
+    assert [got[i].left_over for i in range(4)] == [["reserved"], ["copyright", "reserved"], ["reserved"], []]
+    assert all(r.licenses == [] for r in got.values())
