@@ -15,10 +15,14 @@ from farecrest.llm.columns import read_table
 from farecrest.llm.near_copies import keep_one_per_group
 from farecrest.llm.quality_rules import keep_good_documents
 from farecrest.llm.secret_scan import mask_secrets
-from farecrest.llm.source_mixing import mix_sources, with_sizes
+from farecrest.llm.source_mixing import mix_sources, mixed_texts, with_sizes
 from farecrest.session import run_dir
 
 
+def _with_lengths(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
+
+
 def filter_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """The documents that pass all quality rules."""
     return keep_good_documents(docs)
@@ -36,12 +40,12 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """All documents, with credentials masked and lengths to match."""
-    return mask_secrets(docs).withColumn("n_chars", F.coalesce(F.char_length("text").cast("long"), "n_chars"))
+    return _with_lengths(mask_secrets(docs))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """The documents the mixture takes words from, with how many it takes of each."""
-    return mix_sources(with_sizes(docs)).where(F.col("taken") > 0)
+    """The texts of the mixture: a row for each copy that it takes of a document, with lengths to match."""
+    return _with_lengths(mixed_texts(mix_sources(with_sizes(docs))))
 
 
 STAGES = [

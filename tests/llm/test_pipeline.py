@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import corpus_pipeline as p
 from frames import documents, prose
 
@@ -19,9 +21,13 @@ def test_each_stage_takes_effect(spark, tmp_path):
         stage_docs = stage(spark, stage_docs, str(tmp_path))
         assert stage_docs.columns == docs.columns, name
     rows = p.run(spark, str(tmp_path)).collect()
-    assert sorted(r.doc_id for r in rows) == [*range(8), 11]
+    assert sorted({r.doc_id for r in rows}) == [*range(8), 11]
+    for source in ("a", "b", None):
+        own = [r for r in rows if r.source == source]
+        assert sum(len(r.text.split()) for r in own) == math.floor(own[0].target)
     assert all(0 < r.taken <= 2 * r["size"] for r in rows)
-    masked = next(r for r in rows if r.doc_id == 11)
+    assert all(r.n_chars == len(r.text) for r in rows)
+    masked = next(r for r in rows if r.doc_id == 11 and r.copy == 0)
     assert masked.text.endswith(" [SECRET]") and masked.n_chars == len(masked.text)
 
 
