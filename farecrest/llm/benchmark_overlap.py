@@ -75,8 +75,8 @@ def slot_table(windows: DataFrame) -> bytes:
     return bytes(table)
 
 
-def find_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``n_words``, ``n_hit``, sorted ``items`` and a ``row`` number of its own.
+def find_overlap(docs: DataFrame, benchmark: DataFrame, *carried: Column) -> DataFrame:
+    """Per row of ``docs``: ``n_words``, ``n_hit``, sorted ``items``, a ``row`` number of its own and the ``carried`` columns.
 
     The windows that pass the filter are written before the join, so every
     text is read and hashed once.
@@ -107,8 +107,8 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return F.struct(F.size(w).cast("long").alias("n_words"), F.concat(*found).alias("candidates"))
 
     docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                let(compared_words(F.coalesce("text", F.lit(""))), candidates).alias("f")) \
-        .select("doc_id", "row", "f.n_words", "f.candidates").write.parquet(f"{folder}/documents")
+                let(compared_words(F.coalesce("text", F.lit(""))), candidates).alias("f"), *carried) \
+        .select("*", "f.*").drop("f").write.parquet(f"{folder}/documents")
     scanned = spark.read.parquet(f"{folder}/documents")
     hits = (scanned.select("row", F.explode("candidates").alias("c")).select("row", "c.*")
             .join(windows.select("passage", "length", "items"), ["passage", "length"])
@@ -122,9 +122,12 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that share no passage with the benchmark, with all their columns."""
-    hit = find_overlap(docs, benchmark).where(F.col("n_hit") > 0).select("doc_id").distinct()
-    return docs.join(hit, docs["doc_id"].eqNullSafe(hit["doc_id"]), "left_anti")
+    """The rows of ``docs`` that share no passage with the benchmark, with all their columns.
+
+    Each row is judged by its own text, whatever other rows have the same doc_id or none.
+    """
+    found = find_overlap(docs, benchmark, F.struct(*docs.columns).alias("document"))
+    return found.where(F.col("n_hit") == 0).select("document.*")
 
 
 def document_benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import hashlib
 import re
 
 from frames import documents, prose, rows_by
+from pyspark.sql import functions as F
 
 from farecrest.llm import benchmark_overlap as b
 
@@ -51,3 +52,11 @@ def test_dropping_and_empty_benchmark(spark):
     assert sorted(r.doc_id for r in b.drop_contaminated(docs, items).collect()) == [1, 2, 3]
     assert b.drop_contaminated(docs, items.limit(0)).count() == 4
     assert b.drop_contaminated(docs.limit(0), items).columns == docs.columns
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    texts = [prose(1, 60), prose(2, 60), prose(1, 60), prose(3, 60)]
+    docs = documents(spark, texts).withColumn("doc_id", F.when(F.col("doc_id") < 2, F.lit(5).cast("long")))
+    items = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
+    kept = b.drop_contaminated(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[3]), (5, texts[1])]
