@@ -34,14 +34,18 @@ def words(text: Column) -> Column:
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), BLANKS), "")
 
 
-def compared_words(text: Column) -> Column:
-    """Words of a text for comparison: ASCII letters in lower case, digits, and all beyond ASCII.
+def lower_ascii(text: Column) -> Column:
+    """A text with A-Z in lower case and all else as it is.
 
-    Only A-Z change case. Lower-casing everything is faster and the same for the
-    many texts that have no other capital letter.
+    Lower-casing everything is faster and the same for the many texts that have no
+    other capital letter.
     """
-    folded = F.when(text.rlike(_OTHER_UPPER), F.translate(text, _UPPER, _UPPER.lower())).otherwise(F.lower(text))
-    return F.array_remove(F.split(folded, r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
+    return F.when(text.rlike(_OTHER_UPPER), F.translate(text, _UPPER, _UPPER.lower())).otherwise(F.lower(text))
+
+
+def compared_words(text: Column) -> Column:
+    """Words of a text for comparison: ASCII letters in lower case, digits, and all beyond ASCII."""
+    return F.array_remove(F.split(lower_ascii(text), r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"), "")
 
 
 def covered(spans: Column) -> Column:
