@@ -22,7 +22,7 @@ import base64
 import heapq
 import os
 from array import array
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import lru_cache
 
 import numpy as np
@@ -55,6 +55,7 @@ class Vocabulary:
 
     def __init__(self, tokens: list[bytes]):
         self.ids = {token: i for i, token in enumerate(tokens)}
+        self.tokens = pa.array(tokens, pa.large_binary())
         self.lengths = np.array([len(t) for t in tokens], np.int64)
         self.starts = np.cumsum(self.lengths) - self.lengths
         self.data = np.frombuffer(b"".join(tokens), np.uint8)
@@ -168,7 +169,7 @@ def _stretches(text: str) -> Iterator[str]:
     yield text[start:] if start else text
 
 
-def token_ids(vocabulary: Vocabulary, texts: list[str], merge: Callable[[bytes], bytes] | None = None) -> pa.Array:
+def token_ids(vocabulary: Vocabulary, texts: Sequence[str], merge: Callable[[bytes], bytes] | None = None) -> pa.Array:
     """One list of ids per text. ``merge`` may be a version of the vocabulary's that remembers results."""
     ids, lengths = [], np.zeros(len(texts), np.int64)
     words, owners = [], []
@@ -183,7 +184,7 @@ def token_ids(vocabulary: Vocabulary, texts: list[str], merge: Callable[[bytes],
 
     size = 0
     for i, text in enumerate(texts):
-        for stretch in _stretches(text):
+        for stretch in _stretches(str(text)):
             new = PRE_TOKEN.findall(stretch)
             words += new
             owners.append((i, len(new)))
@@ -203,7 +204,7 @@ def encode_documents(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         merge = lru_cache(REMEMBERED)(vocabulary.merge)
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), token_ids(vocabulary, batch.column("text").to_pylist(), merge)], ["doc_id", "ids"])
+                [batch.column("doc_id"), token_ids(vocabulary, batch.column("text"), merge)], ["doc_id", "ids"])
 
     rows = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     return rows.mapInArrow(encoded, f"doc_id {rows.schema['doc_id'].dataType.simpleString()}, ids array<int>")
@@ -214,13 +215,11 @@ def decode_documents(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             lists = batch.column("ids")
-            ids = lists.flatten().to_numpy()
             sizes = np.array([0, *lists.value_lengths().fill_null(0).to_numpy()]).cumsum()
-            lengths = vocabulary.lengths[ids]
-            ends = np.concatenate([[0], np.cumsum(lengths)])[sizes]
-            data = vocabulary.data[_gathered(vocabulary.starts[ids], lengths)]
-            binary = pa.Array.from_buffers(pa.binary(), len(batch), [
-                None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(data)])
+            # The strings of all ids stand one after the other, so texts only need their own ends.
+            _, offsets, data = vocabulary.tokens.take(lists.flatten()).buffers()
+            ends = np.frombuffer(offsets, np.int64)[sizes].astype(np.int32)
+            binary = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), data])
             yield pa.RecordBatch.from_arrays([*batch.columns, binary], [*batch.schema.names, "decoded"])
 
     columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
