@@ -10,9 +10,10 @@ other. Candidates come from an index of pivotal grams:
    whole in a near word.
 3. Of two near words, the one whose prefix ends first finds a whole pivot in the prefix
    of the other. The edit lies on one side of that gram, so the letters on its other side
-   are the same, and the gram stands at the same distance from that end of the word.
-   Pivots are therefore looked up together with those letters and the length, which
-   keeps even the words around a common gram apart.
+   are the same, and the gram stands at the same distance from that end of the word. The
+   edit also leaves the first or the second half of the word as it is. Pivots are therefore
+   looked up together with the place, the lengths and all letters that must be the same,
+   at least half of them, so that even very common grams bring few words together.
 4. Candidates are verified by their edit distance.
 
 Frequencies are only needed to agree on one order of grams. They are counted in a table of
@@ -26,7 +27,7 @@ empty table gives an empty one.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -78,44 +79,65 @@ def disjoint_grams(places: list[int], costs: list[int], count: int = 2) -> list[
     return list(best[count][-1][1])
 
 
-def index_keys(word: str, frequencies: np.ndarray) -> tuple[set[str], set[str]]:
-    """The keys under which a word looks for near words, and those under which it is found.
+def _keys(word: str, at: int, lengths: str, shorter: int) -> Iterator[str]:
+    """What a word and a near one have in common if the edit leaves the gram at ``at`` whole.
 
-    A key is the length of the word that is found, and a gram with all letters on one side of it.
+    ``shorter`` is the smaller length of the two. The first key of each pair is for an edit in
+    the far half of the word, the second for one between the gram and the middle.
     """
-    grams = [word[i:i + 2] for i in range(len(word) - 1)]
-    order = [(int(frequencies[zlib.crc32(g.encode()) % SLOTS]), g) for g in grams]
+    half, left = shorter // 2, len(word) - at
+    rest = shorter - half
+    if at + 2 <= half:  # the edit is to the right
+        yield f"{lengths}{at}<{word[:half]}"
+        yield f"{lengths}{word[:at + 2]}<>{word[-rest:]}"
+    else:
+        yield f"{lengths}{at}<{word[:at + 2]}"
+    if left <= rest:  # the edit is to the left
+        yield f"{lengths}{left}>{word[-rest:]}"
+        yield f"{lengths}{word[:half]}><{word[at:]}"
+    else:
+        yield f"{lengths}{left}>{word[at:]}"
+
+
+def _prefix(word: str, frequencies: np.ndarray) -> tuple[list[int], list[int]]:
+    """Places of the word's rarest grams, and their frequencies."""
+    order = [(int(frequencies[zlib.crc32(word[i:i + 2].encode()) % SLOTS]), word[i:i + 2]) for i in range(len(word) - 1)]
     last = sorted(order)[2]
-    prefix = [i for i, o in enumerate(order) if o <= last]
-    pivots = disjoint_grams(prefix, [order[i][0] for i in prefix])
-    looked_for = {f"{len(word) + more}{side}" for i in pivots for side in (f"<{word[:i + 2]}", f">{word[i:]}")
-                  for more in (-1, 0, 1)}
-    return looked_for, {f"{len(word)}{side}" for i in prefix for side in (f"<{word[:i + 2]}", f">{word[i:]}")}
+    places = [i for i, o in enumerate(order) if o <= last]
+    return places, [order[i][0] for i in places]
 
 
-def _index(frequencies: np.ndarray):
+def keys_to_find(word: str, frequencies: np.ndarray) -> set[str]:
+    """The keys under which a word looks for near words, by its pivots."""
+    n = len(word)
+    return {key for at in disjoint_grams(*_prefix(word, frequencies)) for other in (n - 1, n, n + 1)
+            for key in _keys(word, at, f"{other},{min(n, other)},", min(n, other))}
+
+
+def keys_of_word(word: str, frequencies: np.ndarray) -> set[str]:
+    """The keys under which others find a word, by all grams of its prefix."""
+    n = len(word)
+    return {key for at in _prefix(word, frequencies)[0] for shorter in (n - 1, n) for key in _keys(word, at, f"{n},{shorter},", shorter)}
+
+
+def _indexed(counted: DataFrame, frequencies: np.ndarray, keys_for: Callable[[str, np.ndarray], set[str]]) -> DataFrame:
+    """The words and counts under each of their keys, taken by its hash."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = [index_keys(word, frequencies) for word in batch.column("word").to_pylist()]
-            for looks in (True, False):
-                own = [k[0] if looks else k[1] for k in keys]
-                at = np.repeat(np.arange(len(own)), [len(k) for k in own])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([k for ks in own for k in ks], pa.string()), pa.array(np.full(len(at), looks)),
-                     batch.column("word").take(pa.array(at)), batch.column("n").take(pa.array(at))],
-                    ["key", "looks", "word", "n"])
-    return rows
+            keys = [keys_for(word, frequencies) for word in batch.column("word").to_pylist()]
+            at = pa.array(np.repeat(np.arange(len(keys)), [len(k) for k in keys]))
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([k for own in keys for k in own], pa.string()), batch.column("word").take(at), batch.column("n").take(at)],
+                ["key", "word", "n"])
+
+    return counted.mapInArrow(rows, "key string, word string, n long").withColumn("key", F.xxhash64("key"))
 
 
 def near_words(counted: DataFrame) -> DataFrame:
     """Every pair of near words, in both directions: ``word``, ``near`` and ``near_n``, for distinct words (word, n)."""
-    spark = counted.sparkSession
-    folder = run_dir(spark, "spelling")
-    counted.mapInArrow(_index(gram_frequencies(counted)), "key string, looks boolean, word string, n long") \
-        .write.parquet(f"{folder}/index")
-    index = spark.read.parquet(f"{folder}/index")
-    found = index.where(~F.col("looks")).select("key", F.col("word").alias("other"), F.col("n").alias("other_n"))
-    pairs = (index.where("looks").join(found, "key").where(F.levenshtein("word", "other", 1) == 1)
+    frequencies = gram_frequencies(counted)
+    found = _indexed(counted, frequencies, keys_of_word).toDF("key", "other", "other_n")
+    pairs = (_indexed(counted, frequencies, keys_to_find).join(found, "key").where(F.levenshtein("word", "other", 1) == 1)
              .select(F.when(F.col("word") < F.col("other"), F.struct("word", "n", "other", "other_n"))
                      .otherwise(F.struct(F.col("other").alias("word"), F.col("other_n").alias("n"),
                                          F.col("word").alias("other"), F.col("n").alias("other_n"))).alias("pair"))

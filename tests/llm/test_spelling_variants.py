@@ -77,5 +77,5 @@ def test_near_words_share_a_key(word, at, letter, kind):
     other = word[:at] + ["", letter, letter + word[at]][kind] + word[at + 1:]
     if other != word and len(other) >= 7:
         frequencies = np.arange(s.SLOTS) % 5
-        (looks, found), (other_looks, other_found) = s.index_keys(word, frequencies), s.index_keys(other, frequencies)
-        assert looks & other_found or other_looks & found
+        assert s.keys_to_find(word, frequencies) & s.keys_of_word(other, frequencies) \
+            or s.keys_to_find(other, frequencies) & s.keys_of_word(word, frequencies)
