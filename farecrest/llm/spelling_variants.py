@@ -10,10 +10,10 @@ other. Candidates come from an index of pivotal grams:
    whole in a near word.
 3. Of two near words, the one whose prefix ends first finds a whole pivot in the prefix
    of the other. The edit lies on one side of that gram, so the letters on its other side
-   are the same, and the gram stands at the same distance from that end of the word. The
-   edit also leaves the first or the second half of the word as it is. Pivots are therefore
-   looked up together with the place, the lengths and all letters that must be the same,
-   at least half of them, so that even very common grams bring few words together.
+   are the same, and the gram stands at the same distance from that end of the word. On
+   its own side, the edit lies in one stretch of three letters. Pivots are therefore looked
+   up together with their place, the lengths and all letters outside such a stretch, so
+   that even very common grams bring few words together.
 4. Candidates are verified by their edit distance.
 
 Frequencies are only needed to agree on one order of grams. They are counted in a table of
@@ -43,6 +43,7 @@ LEAST_COUNT = 2
 # A near word is the usual form when it occurs at least so many times as often.
 RATIO = 10
 SLOTS = 1 << 16
+STRETCH = 3
 
 
 def document_words(docs: DataFrame) -> DataFrame:
@@ -82,21 +83,16 @@ def disjoint_grams(places: list[int], costs: list[int], count: int = 2) -> list[
 def _keys(word: str, at: int, lengths: str, shorter: int) -> Iterator[str]:
     """What a word and a near one have in common if the edit leaves the gram at ``at`` whole.
 
-    ``shorter`` is the smaller length of the two. The first key of each pair is for an edit in
-    the far half of the word, the second for one between the gram and the middle.
+    There is a key for every stretch where the edit may be, with the letters before and after it.
+    Places count in the shorter word, which has ``shorter`` letters.
     """
-    half, left = shorter // 2, len(word) - at
-    rest = shorter - half
-    if at + 2 <= half:  # the edit is to the right
-        yield f"{lengths}{at}<{word[:half]}"
-        yield f"{lengths}{word[:at + 2]}<>{word[-rest:]}"
-    else:
-        yield f"{lengths}{at}<{word[:at + 2]}"
-    if left <= rest:  # the edit is to the left
-        yield f"{lengths}{left}>{word[-rest:]}"
-        yield f"{lengths}{word[:half]}><{word[at:]}"
-    else:
-        yield f"{lengths}{left}>{word[at:]}"
+    n, behind = len(word), len(word) - at
+    if at + 2 <= shorter:  # the edit is to the right
+        for start in range(at + 2, max(shorter, at + 3), STRETCH):
+            yield f"{lengths}{at}:{word[:start]}_{word[n - max(0, shorter - start - STRETCH):]}"
+    if behind <= shorter:  # the edit is to the left
+        for start in range(0, max(shorter - behind, 1), STRETCH):
+            yield f"{lengths}-{behind}:{word[:start]}_{word[n - max(behind, shorter - start - STRETCH):]}"
 
 
 def _prefix(word: str, frequencies: np.ndarray) -> tuple[list[int], list[int]]:
