@@ -6,9 +6,10 @@ item, or a whole shorter item, occur in a document.
 
 Of every ten-word window only the smallest hash of its five-word grams is kept
 as fingerprint. Equal windows have equal fingerprints, so no shared window is
-missed. The fingerprints of all items go into a filter of fixed size that each task
-gets; a document's window whose fingerprint is not in it cannot occur in any
-item. The few that remain are joined with the items on their full words, which
+missed. The fingerprints of all items go into a filter that each task gets; a
+document's window whose fingerprint is not in it cannot occur in any item. The filter has
+16 slots for each window of the benchmark, up to four million; beyond that more windows
+pass, which costs time only. The few that remain are joined with the items on their full words, which
 extends each hit to the exact shared span and removes false ones.
 
 NULL and empty texts have no words and never match. Rows that repeat a document
@@ -25,7 +26,8 @@ from farecrest.session import run_dir
 
 WINDOW = 10
 GRAM = 5
-TABLE_SLOTS = 1 << 20  # bytes of the filter that every task gets
+SLOTS_PER_WINDOW = 16
+MOST_SLOTS = 1 << 22  # bytes of the filter that every task gets, at most
 
 
 def fingerprints(tokens: Column) -> Column:
@@ -61,18 +63,24 @@ def item_windows(benchmark: DataFrame) -> DataFrame:
             .groupBy("w.passage", "w.length", "w.fingerprint").agg(F.collect_set("item").alias("items")))
 
 
-def _slots(fingerprint: Column) -> tuple[Column, Column]:
-    """The two table slots of a fingerprint; hashed again, since minima are not spread evenly."""
+def _slots(fingerprint: Column, size: int) -> tuple[Column, Column]:
+    """The two slots of a fingerprint in a filter of ``size``; hashed again, since minima are not spread evenly."""
     spread = F.xxhash64(fingerprint)
-    return F.shiftrightunsigned(spread, 44).cast("int"), spread.bitwiseAND(F.lit(TABLE_SLOTS - 1)).cast("int")
+    return tuple(part.bitwiseAND(F.lit(size - 1)).cast("int") for part in (F.shiftrightunsigned(spread, 32), spread))
 
 
-def slot_table(windows: DataFrame) -> bytes:
-    """A filter over all fingerprints, one byte per slot, of fixed size whatever the benchmark holds."""
-    table = bytearray(TABLE_SLOTS)
-    for row in windows.select(F.explode(F.array(*_slots(F.col("fingerprint")))).alias("slot")).distinct().collect():
-        table[row["slot"]] = 1
-    return bytes(table)
+def fingerprint_filter(windows: DataFrame) -> tuple[bytes, int]:
+    """A filter over all fingerprints, ``1`` in each slot that is taken, and its size, a power of two.
+
+    It is put together in Spark from the sorted slots; those after the last taken one are left out.
+    """
+    size = 1 << 10
+    while size < min(SLOTS_PER_WINDOW * windows.count(), MOST_SLOTS):
+        size *= 2
+    taken = windows.select(F.explode(F.array(*_slots(F.col("fingerprint"), size))).alias("slot")) \
+        .agg(F.sort_array(F.collect_set("slot")).alias("slots"))
+    marks = F.transform("slots", lambda slot, i: F.lpad(F.lit("1"), slot - F.coalesce(F.get("slots", i - 1), F.lit(-1)), "0"))
+    return bytes(taken.select(F.encode(F.array_join(marks, ""), "UTF-8")).first()[0]), size
 
 
 def find_overlap(docs: DataFrame, benchmark: DataFrame, *carried: Column) -> DataFrame:
@@ -86,10 +94,11 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, *carried: Column) -> Dat
     item_windows(benchmark).write.parquet(f"{folder}/windows")
     windows = spark.read.parquet(f"{folder}/windows")
     short = sorted(r["length"] for r in windows.where(F.col("length") < WINDOW).select("length").distinct().collect())
-    table, marked = F.lit(slot_table(windows)), F.lit(b"\x01")
+    taken, size = fingerprint_filter(windows)
+    marked = F.lit(b"1")
 
-    def known(fingerprint: Column) -> Column:
-        one, two = _slots(fingerprint)
+    def known(table: Column, fingerprint: Column) -> Column:
+        one, two = _slots(fingerprint, size)
         return (F.substring(table, one + 1, 1) == marked) & (F.substring(table, two + 1, 1) == marked)
 
     def whole_items(w: Column, length: int) -> Column:
@@ -97,17 +106,18 @@ def find_overlap(docs: DataFrame, benchmark: DataFrame, *carried: Column) -> Dat
         return F.transform(starts, lambda i: F.struct(
             i.alias("start"), F.lit(length).alias("length"), _joined(w, i, length).alias("passage")))
 
-    def candidates(w: Column) -> Column:
+    def candidates(table: Column, w: Column) -> Column:
         long = let(fingerprints(w), lambda f: F.transform(
-            F.filter(F.transform(f, lambda h, i: F.when(known(h), i)), lambda i: i.isNotNull()),
+            F.filter(F.transform(f, lambda h, i: F.when(known(table, h), i)), lambda i: i.isNotNull()),
             lambda i: F.struct(i.alias("start"), F.lit(WINDOW).alias("length"), _joined(w, i, WINDOW).alias("passage"))))
         found = [long]
         for length in short:  # at most nine lengths
-            found.append(F.filter(whole_items(w, length), lambda c: known(F.xxhash64(c["passage"]))))
+            found.append(F.filter(whole_items(w, length), lambda c: known(table, F.xxhash64(c["passage"]))))
         return F.struct(F.size(w).cast("long").alias("n_words"), F.concat(*found).alias("candidates"))
 
-    docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
-                let(compared_words(F.coalesce("text", F.lit(""))), candidates).alias("f"), *carried) \
+    # As a variable, the filter stands in the query plan once, however often it is asked.
+    scan = let(F.lit(taken), lambda table: let(compared_words(F.coalesce("text", F.lit(""))), lambda w: candidates(table, w)))
+    docs.select("doc_id", F.monotonically_increasing_id().alias("row"), scan.alias("f"), *carried) \
         .select("*", "f.*").drop("f").write.parquet(f"{folder}/documents")
     scanned = spark.read.parquet(f"{folder}/documents")
     hits = (scanned.select("row", F.explode("candidates").alias("c")).select("row", "c.*")

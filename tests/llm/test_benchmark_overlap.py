@@ -60,3 +60,14 @@ def test_rows_that_share_an_id_or_have_none(spark):
     items = spark.createDataFrame([(1, prose(1, 30))], "item_id long, text string")
     kept = b.drop_contaminated(docs, items).collect()
     assert sorted((r.doc_id or 0, r.text) for r in kept) == [(0, texts[3]), (5, texts[1])]
+
+
+def test_the_filter_grows_with_the_benchmark(spark):
+    few, many = (b.item_windows(spark.createDataFrame([(1, prose(3, n, vocabulary=5000))], "item_id long, text string")).cache()
+                 for n in (20, 3000))
+    for windows in (few, many):
+        taken, size = b.fingerprint_filter(windows)
+        slots = windows.select(*b._slots(F.col("fingerprint"), size)).collect()
+        assert {i for i, mark in enumerate(taken) if mark == ord("1")} == {s for row in slots for s in row}
+        assert taken.count(b"1") < size / 4
+    assert size > 1 << 14
