@@ -6,9 +6,8 @@ Merging the same records twice adds nothing, which is what makes replays and
 restarts harmless.
 
 Scale: the batch is small next to the table. The ids already present are
-found by scanning only the table's key column against the batch ids; when the
-batch's distinct id count is below a checked bound those ids are broadcast, so
-the table is never shuffled, otherwise both sides are shuffled on the key.
+found by scanning only the table's key column against the batch ids. Spark
+broadcasts those ids when it measures them to be small, so the table is not shuffled.
 """
 
 from __future__ import annotations
@@ -188,3 +187,33 @@ def new_curated_rows(current: DataFrame, records: DataFrame,
     found = current.select("booking_id").join(
         survivors.select("booking_id"), "booking_id", "left_semi")
     return records_to_curated(survivors.join(found, "booking_id", "left_anti"))
+
+
+CONFLICT_TEXTS = ("booking_date", "destination_city", "product_type", "status", "customer_id", "customer_name",
+                  "customer_country", "airline", "hotel_name", "last_payment_method")
+CONFLICT_AMOUNTS = ("total_amount", "approved_paid_amount")
+
+
+def merge_conflicts(merged: DataFrame, records: DataFrame) -> DataFrame:
+    """Where records disagree with the booking of the same id in the ``merged`` table.
+
+    One row per record and differing field, as text or as amount; a record that the merge
+    inserted agrees with itself. Equal records count once, and amounts may differ by half a cent.
+    """
+    fields = [*CONFLICT_TEXTS, *CONFLICT_AMOUNTS]
+    ignored = records_to_curated(records.where("booking_id IS NOT NULL").distinct(), keep=("run_id", "row_no"))
+    kept = merged.select("booking_id", F.struct(*fields).alias("kept"))
+    pairs = ignored.select("booking_id", "run_id", "row_no", F.struct(*fields).alias("ignored")).join(kept, "booking_id")
+
+    def difference(name: str) -> Column:
+        ours, theirs = F.col("kept")[name], F.col("ignored")[name]
+        differs, kind = ~ours.eqNullSafe(theirs), "text"
+        if name in CONFLICT_AMOUNTS:
+            differs, kind = F.coalesce(F.abs(ours - theirs) > 0.005, differs), "amount"
+        values = {f"{who}_{k}": F.lit(None).cast(t) for k, t in (("text", "string"), ("amount", "double")) for who in ("kept", "ignored")}
+        values |= {f"kept_{kind}": ours.cast("string" if kind == "text" else "double"),
+                   f"ignored_{kind}": theirs.cast("string" if kind == "text" else "double")}
+        return F.when(differs, F.struct(F.lit(name).alias("field"), *[v.alias(k) for k, v in values.items()]))
+
+    return (pairs.select("booking_id", "run_id", "row_no", F.explode(F.array_compact(F.array(*map(difference, fields)))).alias("d"))
+            .select("booking_id", "run_id", "row_no", "d.*"))

@@ -324,3 +324,44 @@ def customer_pair_count(t: DataFrame) -> DataFrame:
     )
     return per_customer.agg(F.coalesce(F.sum(F.col("n") * F.col("n")), F.lit(0))
                             .cast("bigint").alias("pairs"))
+
+
+CUBE_DIMENSIONS = ("destination_city", "product_type", "customer_country", "booking_year")
+
+
+def metrics_cube(t: DataFrame, dimensions: tuple[str, ...] = CUBE_DIMENSIONS) -> DataFrame:
+    """All standing metrics for every combination of ``dimensions``, totals included.
+
+    ``grouped_by`` names the dimensions of a row's grouping, so a NULL value in one of them
+    differs from a total over it. Bookings are added up per customer and finest group first:
+    only these sums are copied for each of the groupings, and customers stay exact. An empty
+    table gives no rows.
+    """
+    confirmed = F.col("is_confirmed")
+    parts = t.groupBy(*dimensions, "customer_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.count_if("is_cancelled").alias("cancelled"),
+        F.sum(as_money(F.col("confirmed_revenue"))).alias("revenue"),
+        F.sum("payment_coverage_pct").alias("coverage"), F.count("payment_coverage_pct").alias("covered"),
+        F.sum(as_money(F.col("approved_paid_amount"))).alias("approved"),
+        F.sum(as_money(F.col("total_amount"))).alias("total"),
+        F.sum(F.when(confirmed, as_money(F.col("payment_gap")))).alias("gap"),
+        F.sum(F.when(confirmed, as_money(F.col("total_amount")))).alias("tickets"),
+        F.count(F.when(confirmed, F.col("total_amount"))).alias("ticketed"))
+
+    def double_sum(name: str) -> Column:
+        return F.sum(name).cast("double")
+
+    named = F.concat_ws(",", *[F.when(F.grouping(d) == 0, F.lit(d)) for d in dimensions])
+    return parts.cube(*dimensions).agg(
+        named.alias("grouped_by"),
+        F.sum("n").alias("bookings"),
+        F.count_distinct("customer_id").alias("customers"),
+        double_sum("revenue").alias("confirmed_revenue"),
+        (F.sum("cancelled") * F.lit(100.0) / F.sum("n")).cast("double").alias("cancellation_rate_pct"),
+        F.try_divide(F.sum("coverage"), F.sum("covered")).alias("avg_coverage_pct"),
+        F.try_divide(double_sum("approved") * 100.0, double_sum("total")).alias("global_coverage_pct"),
+        F.round(F.sum("gap"), 2).cast("double").alias("outstanding"),
+        F.try_divide(double_sum("tickets"), F.sum("ticketed")).alias("average_ticket"),
+    ).select("grouped_by", *dimensions, "bookings", "customers", "confirmed_revenue", "cancellation_rate_pct",
+             "avg_coverage_pct", "global_coverage_pct", "outstanding", "average_ticket")

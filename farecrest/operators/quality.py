@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farecrest.contract import CURATED_SCHEMA
+from farecrest.contract import CURATED_COLUMNS, CURATED_SCHEMA
 from farecrest.functions.money import as_money
 from farecrest.operators.curate import curated_domain_violations
 
@@ -163,3 +163,25 @@ def reconcile_results(t: DataFrame, bookings: DataFrame, payments: DataFrame,
     diff = F.col("reported") - F.col("independent")
     return rep.join(ind, "metric").select(
         "metric", "reported", "independent", diff.alias("diff"), (F.abs(diff) <= tol).alias("ok"))
+
+
+def restore_check(before: DataFrame, merged: DataFrame, restored: DataFrame) -> DataFrame:
+    """One row comparing a restored table with a copy from before the merge that it undid.
+
+    Rows are compared in all columns, NULL equal to NULL, and repeated rows by their number.
+    """
+    def rows(df: DataFrame, state: str, sign: int) -> DataFrame:
+        return df.select(*CURATED_COLUMNS).withColumns({"state": F.lit(state), "sign": F.lit(sign)})
+
+    both = rows(before, "before", 1).union(rows(restored, "restored", -1))
+    moved = both.groupBy(*CURATED_COLUMNS).agg(
+        F.sum("sign").alias("more"), F.count_if(F.col("state") == "before").alias("was"), F.count_if(F.col("state") == "restored").alias("now"))
+    counts = moved.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in (
+        ("rows_before", F.col("was")), ("rows_restored", F.col("now")),
+        ("missing", F.greatest("more", F.lit(0))), ("unexpected", F.greatest(-F.col("more"), F.lit(0))))])
+    kept = merged.select("booking_id").join(restored.select("booking_id", F.lit(True).alias("kept")), "booking_id", "left")
+    after = kept.agg(F.count(F.lit(1)).alias("rows_merged"), F.count_if(F.col("kept").isNull()).alias("undone"))
+    names = [*counts.columns, *after.columns]
+    return counts.unionByName(after, allowMissingColumns=True).agg(*[F.max(c).alias(c) for c in names]).select(
+        "rows_before", "rows_merged", "rows_restored", "missing", "unexpected", "undone",
+        ((F.col("missing") == 0) & (F.col("unexpected") == 0)).alias("restored"))

@@ -182,3 +182,8 @@ def golden_questions(spark: SparkSession, base_dir: str) -> DataFrame:
         F.max(F.when(F.col("_part") == tag, F.col(c))).alias(c)
         for tag, part in parts.items() for c in part.columns
     ]).select(*columns)
+
+
+def metrics_cube(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every standing metric for each combination of destination, product, country and year."""
+    return metrics.metrics_cube(_t(spark, base_dir))

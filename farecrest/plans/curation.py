@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farecrest.contract import CURATED_TABLE_NAME
 from farecrest.operators import curate, merge
 from farecrest.sources import curated as store
+from farecrest.sources.merge_lock import Turn, merge_lock
 from farecrest.sources.tables import Tables
 
 log = logging.getLogger("farecrest")
@@ -63,25 +64,28 @@ def merge_into_curated(spark: SparkSession, path: str, records: DataFrame,
                        order: list[str] | None = None) -> MergeResult:
     """Merge staged records into the published table at ``path``, insert-only.
 
-    The table must exist. When nothing is new, nothing is written and no
+    The table must exist. Merges of one table take turns, also across processes, so
+    each sees what the one before added. When nothing is new, nothing is written and no
     backup is taken. Otherwise a snapshot is recorded, the new rows are written
     to staging, their count is checked against the plan (rows after must equal
     rows before plus inserted) and only then promoted, and the view refreshed.
     """
-    current = store.read_curated(spark, path)
-    plan = merge.plan_merge(current, records, order)
-    audit = plan.audit_row()
-    log.info("merge counts: %s", audit)
-    if plan.inserted == 0:
-        plan.release()
-        return MergeResult(table=current, audit=audit, backup=None, part=None)
-    backup = store.backup_curated(spark, path)
-    try:
-        part = store.publish_curated(spark, plan.new_rows, path, expected_rows=plan.inserted)
-    finally:
-        plan.release()
-    table = store.register_curated(spark, path, name)
-    return MergeResult(table=table, audit=audit, backup=backup, part=part)
+    store.read_curated(spark, path)  # a merge must never create the table
+    with merge_lock(spark, path) as turn:
+        current = store.read_curated(spark, path)
+        plan = merge.plan_merge(current, records, order)
+        audit = plan.audit_row()
+        log.info("merge counts: %s", audit)
+        if plan.inserted == 0:
+            plan.release()
+            return MergeResult(table=current, audit=audit, backup=None, part=None)
+        backup = store.backup_curated(spark, path)
+        try:
+            part = store.publish_curated(spark, plan.new_rows, path, plan.inserted, turn.confirm)
+        finally:
+            plan.release()
+        table = store.register_curated(spark, path, name)
+        return MergeResult(table=table, audit=audit, backup=backup, part=part)
 
 
 @dataclass
@@ -104,6 +108,12 @@ def merge_runs_into_curated(spark: SparkSession, path: str, records: DataFrame,
     by run. Each run that adds rows then gets its own snapshot and its own part,
     promoted in run order, and its own audit row.
     """
+    store.read_curated(spark, path)
+    with merge_lock(spark, path) as turn:
+        return _merge_runs(spark, path, records, name, turn)
+
+
+def _merge_runs(spark: SparkSession, path: str, records: DataFrame, name: str, turn: Turn) -> RunMergeResult:
     current = store.read_curated(spark, path)
     rows_before = current.count()
     runs = records.groupBy("run_id").agg(F.min("staged_at").alias("run_start"))
@@ -143,6 +153,7 @@ def merge_runs_into_curated(spark: SparkSession, path: str, records: DataFrame,
         staged = store.stage_parts(spark, new_rows, path, "run_seq")
         counts = store.staged_part_counts(spark, staged, "run_seq")
         current_parts = store.part_names(spark, path)
+        turn.confirm()
         for seq in adding:
             backups.append(store.backup_curated(spark, path, f"run{seq}", list(current_parts)))
             part = store.promote_staged_part(spark, staged, path, f"run_seq={seq}",

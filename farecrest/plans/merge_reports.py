@@ -9,6 +9,8 @@ merge evaluate the merged table as a lazy plan over the same inputs.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,8 +19,10 @@ from farecrest.operators.adhoc import bounded_result
 from farecrest.operators.curate import orphan_bookings
 from farecrest.plans.curation import (MergeResult, bootstrap_curated, curated_plan, merge_into_curated,
                                       merge_runs_into_curated)
+from farecrest.plans.intake import ingest_documents
 from farecrest.session import run_dir
 from farecrest.sources import curated as store
+from farecrest.sources.merge_lock import merge_lock
 from farecrest.sources.tables import Tables
 
 # The booking id prefix of the intake batch checked after a merge.
@@ -66,6 +70,54 @@ def run_by_run_merge(spark: SparkSession, base_dir: str) -> DataFrame:
     return merge_runs_into_curated(spark, path, tables.booking_records).table
 
 
+def dual_intake_merge(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staged records and document records merged into one table by two writers at once.
+
+    Each writer has a session of its own and they share nothing but the stored table, where
+    their merges take turns.
+    """
+    tables = Tables(spark, base_dir)
+    work = run_dir(spark, "dual_intake")
+    path = f"{work}/booking_analytics"
+    bootstrap_curated(spark, tables, path)
+
+    def merge_records() -> None:
+        session = spark.newSession()
+        merge_into_curated(session, path, Tables(session, base_dir).booking_records)
+
+    def merge_documents() -> None:
+        own = Tables(spark.newSession(), base_dir)
+        ingest_documents(own.spark, path, own.arrivals, own.ocr_documents, work)
+
+    with ThreadPoolExecutor(2) as writers:
+        for writer in [writers.submit(merge_records), writers.submit(merge_documents)]:
+            writer.result()
+    return store.register_curated(spark, path)
+
+
+def backup_restore_check(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merge, restore the table from the merge's snapshot, and compare it with a copy made before.
+
+    The copy is a table of its own, so a snapshot that misses or changes rows shows up.
+    """
+    tables = Tables(spark, base_dir)
+    work = run_dir(spark, "backup_restore")
+    path = f"{work}/booking_analytics"
+    bootstrap_curated(spark, tables, path).table.write.parquet(f"{work}/copy")
+    before = spark.read.parquet(f"{work}/copy")
+    result = merge_into_curated(spark, path, tables.booking_records)
+    restored = result.table
+    if result.backup:
+        with merge_lock(spark, path):
+            restored = store.restore_curated(spark, path, result.backup)
+    return quality.restore_check(before, result.table, restored)
+
+
+def merge_conflicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Fields in which staged records differ from the booking that the merge kept."""
+    return merge.merge_conflicts(_m(spark, base_dir), Tables(spark, base_dir).booking_records)
+
+
 def cohort_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """The intake batch's rows after a merge, for row-by-row checking."""
     return metrics.cohort_rows(_m(spark, base_dir), COHORT_PREFIX)

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farecrest.operators import history
 from farecrest.operators import observability as obs
 from farecrest.sources.tables import Tables
 
@@ -86,3 +87,19 @@ def error_counts_by_hour(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly distinct error lines per log group, as a batch job."""
     return obs.error_counts_by_hour(Tables(spark, base_dir).log_events).select(
         "hour", "log_group", F.col("errors"))
+
+
+def ledger_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every processing attempt per run, latest first."""
+    return history.ledger_history(Tables(spark, base_dir).run_ledger)
+
+
+def merge_concurrency_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Merges that wrote the same table at the same time; none where merges take turns."""
+    return history.merge_overlaps(Tables(spark, base_dir).merge_log)
+
+
+def run_timeline(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Notifications, archiving, attempts, merges and log lines of each document run, in order."""
+    t = Tables(spark, base_dir)
+    return history.run_timeline(t.ocr_documents, t.arrivals, t.run_ledger, t.merge_log, t.log_events)

@@ -8,7 +8,9 @@ Bootstrap publishes ``part=0``; a merge only adds a new part with its new
 rows, so publishing costs the size of the batch, not of the table.
 
 Parts are never rewritten, so a backup is a UTC-stamped manifest listing the
-parts that made up the table; restoring it means reading just those parts.
+parts that made up the table. Restoring one publishes a note that says which of
+the parts so far count; parts added later count as always. Readers see the table
+before or after that one rename, nothing in between.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
+from collections.abc import Callable
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ from pyspark.sql import functions as F
 from farecrest.contract import CURATED_COLUMNS, CURATED_SCHEMA, CURATED_TABLE_NAME
 
 
-class _FileSystem:
+class FileSystem:
     """The Hadoop file system of a path, as Spark itself sees it."""
 
     def __init__(self, spark: SparkSession, path: str):
@@ -51,6 +54,11 @@ class _FileSystem:
         return sorted(s.getPath().getName() for s in self._fs.listStatus(self.path(p))
                       if s.isDirectory())
 
+    def list_files(self, p: str) -> list[str]:
+        if not self.exists(p):
+            return []
+        return sorted(s.getPath().getName() for s in self._fs.listStatus(self.path(p)) if s.isFile())
+
     def has_data_files(self, p: str) -> bool:
         if not self.exists(p):
             return False
@@ -82,23 +90,37 @@ class _FileSystem:
         self._fs.delete(self.path(p), True)
 
 
-def _claim_part(fs: _FileSystem, path: str, number: int) -> str:
+def create_new(fs: FileSystem, path: str) -> bool:
+    """Create an empty file; false when it exists. Of several writers only one gets true."""
+    try:
+        fs.write_text(path, "")
+    except Py4JJavaError as error:
+        if "FileAlreadyExists" not in error.java_exception.getClass().getName():
+            raise
+        return False
+    return True
+
+
+def _claim_part(fs: FileSystem, path: str, number: int) -> str:
     """The first free part from ``number`` on, taken by creating a file that only one writer can create."""
-    while True:
-        part = f"part={number}"
-        try:
-            fs.write_text(f"{path}/_claims/{part}", "")
-        except Py4JJavaError as error:
-            if "FileAlreadyExists" not in error.java_exception.getClass().getName():
-                raise
-        else:
-            if not fs.exists(f"{path}/{part}"):
-                return part
+    while not create_new(fs, f"{path}/_claims/part={number}") or fs.exists(f"{path}/part={number}"):
         number += 1
+    return f"part={number}"
+
+
+def _number(part: str) -> int:
+    return int(part.split("=", 1)[1])
 
 
 def _part_names(spark: SparkSession, path: str) -> list[str]:
-    return [d for d in _FileSystem(spark, path).list_dirs(path) if d.startswith("part=")]
+    """The parts that make up the table: those of the last restore, if any, and all added since."""
+    fs = FileSystem(spark, path)
+    parts = [d for d in fs.list_dirs(path) if d.startswith("part=")]
+    restores = [f for f in fs.list_files(f"{path}/_restores") if f.startswith("restore-")]
+    if not restores:
+        return parts
+    note = json.loads(fs.read_text(f"{path}/_restores/{restores[-1]}"))
+    return [p for p in parts if p in note["parts"] or _number(p) > note["last_part"]]
 
 
 def curated_exists(spark: SparkSession, path: str) -> bool:
@@ -120,15 +142,15 @@ def read_curated(spark: SparkSession, path: str, parts: list[str] | None = None)
 
 
 def publish_curated(spark: SparkSession, df: DataFrame, path: str,
-                    expected_rows: int | None = None) -> str:
+                    expected_rows: int | None = None, before_promotion: Callable[[], None] | None = None) -> str:
     """Write ``df`` as a new part of the table at ``path``; returns the part name.
 
     The rows go to a staging folder beside the table and are promoted with one
     rename. If nothing was written, or ``expected_rows`` is given and the
     staged row count differs, the staging folder is removed and the call fails,
-    leaving the table untouched.
+    leaving the table untouched. So does an error of ``before_promotion``, called last.
     """
-    fs = _FileSystem(spark, path)
+    fs = FileSystem(spark, path)
     fs.mkdirs(path)
     existing = _part_names(spark, path)
     number = 1 + max((int(n.split("=", 1)[1]) for n in existing), default=-1)
@@ -142,6 +164,8 @@ def publish_curated(spark: SparkSession, df: DataFrame, path: str,
         if staged != expected_rows:
             fs.delete_own(staging)
             raise RuntimeError(f"staged {staged} rows, expected {expected_rows}; table unchanged")
+    if before_promotion:
+        before_promotion()
     part = _claim_part(fs, path, number)
     if not fs.rename(staging, f"{path}/{part}"):
         raise RuntimeError(f"could not promote {staging}")
@@ -153,7 +177,7 @@ def stage_parts(spark: SparkSession, df: DataFrame, path: str, by: str) -> str:
 
     Returns the staging folder; promote each sub-folder with ``promote_staged_part``.
     """
-    fs = _FileSystem(spark, path)
+    fs = FileSystem(spark, path)
     fs.mkdirs(path)
     staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
     df.select(*CURATED_COLUMNS, by).repartition(by).write.partitionBy(by).parquet(staging)
@@ -174,7 +198,7 @@ def part_names(spark: SparkSession, path: str) -> list[str]:
 def promote_staged_part(spark: SparkSession, staging: str, path: str, sub: str,
                         staged_rows: int, expected_rows: int, parts: list[str]) -> str:
     """Promote one staged sub-folder as the part after ``parts`` once its row count is confirmed."""
-    fs = _FileSystem(spark, path)
+    fs = FileSystem(spark, path)
     folder = f"{staging}/{sub}"
     if staged_rows != expected_rows:
         raise RuntimeError(f"staged {staged_rows} rows in {sub}, expected {expected_rows}")
@@ -191,7 +215,7 @@ def backup_curated(spark: SparkSession, path: str, label: str = "merge",
 
     ``parts`` is the current part list when the caller already knows it.
     """
-    fs = _FileSystem(spark, path)
+    fs = FileSystem(spark, path)
     parts = part_names(spark, path) if parts is None else parts
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
     folder = f"{path}/_backup"
@@ -204,12 +228,34 @@ def backup_curated(spark: SparkSession, path: str, label: str = "merge",
 
 def read_backup(spark: SparkSession, manifest: str) -> DataFrame:
     """The table as it was when the manifest was written."""
-    fs = _FileSystem(spark, manifest)
+    fs = FileSystem(spark, manifest)
     info = json.loads(fs.read_text(manifest))
     table = manifest.rsplit("/_backup/", 1)[0]
     return read_curated(spark, table, info["parts"])
 
 
+def restore_curated(spark: SparkSession, path: str, manifest: str) -> DataFrame:
+    """Make the snapshot ``manifest`` the published table again; returns it.
+
+    All its parts must still be there, else the call fails and the table stays as it
+    is. Nothing is copied or removed, so the state before can be restored in turn
+    from a backup taken before. Call it while no merge runs (see ``merge_lock``).
+    """
+    fs = FileSystem(spark, path)
+    parts = json.loads(fs.read_text(manifest))["parts"]
+    lost = [p for p in parts if not fs.has_data_files(f"{path}/{p}")]
+    if lost or not parts:
+        raise RuntimeError(f"cannot restore {manifest}: {lost or 'no parts'} missing")
+    last = max(_number(d) for d in fs.list_dirs(path) if d.startswith("part="))
+    note = f"{path}/_restores/new-{uuid.uuid4().hex[:12]}"
+    fs.write_text(note, json.dumps({"parts": parts, "last_part": last}))
+    number = len([f for f in fs.list_files(f"{path}/_restores") if f.startswith("restore-")])
+    if not fs.rename(note, f"{path}/_restores/restore-{number:08d}.json"):
+        raise RuntimeError(f"could not publish the restore of {manifest}")
+    spark.catalog.refreshByPath(path)
+    return read_curated(spark, path)
+
+
 def register_curated(spark: SparkSession, path: str, name: str = CURATED_TABLE_NAME) -> DataFrame:
     """Make the table at ``path`` queryable by name; call again after a merge to refresh."""
     spark.catalog.refreshByPath(path)

@@ -67,6 +67,25 @@ QUERY_LOG_SCHEMA = T.StructType([
     T.StructField("source", T.StringType()),
     T.StructField("sql_text", T.StringType()),
 ])
+# One row per processing attempt of a document run.
+RUN_LEDGER_SCHEMA = T.StructType([
+    T.StructField("entry_id", T.LongType()),
+    T.StructField("run_id", T.StringType()),
+    T.StructField("started_at", T.TimestampType()),
+    T.StructField("ended_at", T.TimestampType()),
+    T.StructField("outcome", T.StringType()),
+    T.StructField("error", T.StringType()),
+    T.StructField("accepted", T.LongType()),
+    T.StructField("rejected", T.LongType()),
+    T.StructField("inserted", T.LongType()),
+])
+# Log lines of the merge jobs; a job run is one execution.
+MERGE_LOG_SCHEMA = T.StructType([
+    T.StructField("event_id", T.LongType()),
+    T.StructField("ts", T.TimestampType()),
+    T.StructField("job_run", T.StringType()),
+    T.StructField("message", T.StringType()),
+])
 
 TABLE_SCHEMAS = {
     **ENTITY_SCHEMAS,
@@ -77,6 +96,8 @@ TABLE_SCHEMAS = {
     "metric_points": METRIC_POINTS_SCHEMA,
     "object_listing": OBJECT_LISTING_SCHEMA,
     "query_log": QUERY_LOG_SCHEMA,
+    "run_ledger": RUN_LEDGER_SCHEMA,
+    "merge_log": MERGE_LOG_SCHEMA,
 }
 
 

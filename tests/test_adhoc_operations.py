@@ -18,9 +18,9 @@ STATEMENTS = [
     ("select count(*) from booking_analytics;", "ok"),
     ("WITH x AS (SELECT * FROM booking_analytics), y AS (SELECT * FROM x) SELECT * FROM y", "ok"),
     ("SELECT * FROM booking_analytics a JOIN booking_analytics b ON a.customer_id = b.customer_id", "ok"),
-    ("SELECT * FROM db.booking_analytics WHERE destination_city = 'Alter do Chão'", "ok"),
-    ("SELECT * FROM booking_analytics WHERE destination_city = 'Minas; -- Sul'", "ok"),
-    ("SELECT * FROM booking_analytics WHERE customer_name = 'D''Ávila'", "ok"),
+    ("SELECT booking_id FROM lake.booking_analytics WHERE hotel_name IN ('drop', 'from payments', '/*')", "ok"),
+    ("SELECT airline FROM booking_analytics WHERE airline > ';' AND airline < '--'", "ok"),
+    ("SELECT status || ''';''' FROM booking_analytics", "ok"),
     ("SELECT replace(destination_city, 'a', 'b') FROM booking_analytics ORDER BY 1 DESC", "ok"),
     ("WITH x (a, b) AS (SELECT 1, 2 FROM booking_analytics) SELECT * FROM x", "ok"),
     ("WITH RECURSIVE x AS (SELECT 1 FROM booking_analytics) SELECT * FROM x JOIN x y ON true", "ok"),
@@ -64,11 +64,11 @@ def test_bounded_result(spark):
 
 
 def test_type_result_table(spark):
-    text = spark.createDataFrame([("1.931493953000002E7", "12", "TRUE", "x"),
+    text = spark.createDataFrame([("-4.25e3", "12", "TRUE", "x"),
                                   (None, "n/a", "false", None), ("N/A", "3", "yes", "y")],
                                  "v string, n string, b string, s string")
     out = adhoc.type_result_table(text, {"v": "float", "n": "integer", "b": "boolean"}).collect()
-    assert out[0]["v"] == pytest.approx(19314939.53) and out[0]["n"] == 12 and out[0]["b"] is True
+    assert out[0]["v"] == -4250.0 and out[0]["n"] == 12 and out[0]["b"] is True
     assert out[1]["v"] is None and out[1]["unparsed"] == {"n": "n/a"}
     assert out[2]["b"] is False and out[2]["unparsed"] == {"v": "N/A"}
 

@@ -1,12 +1,13 @@
 """Normalization of document rows and the insert-only merge, on small batches built here.
 
-Batch A below is an invented intake document of eight bookings, with its
-expected curated values.
+The batch is made up by rule: every product with every status, while amount
+formats, payment statuses and methods take turns.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,37 +26,32 @@ from blocks import document, documents_frame, grid_blocks
 HEADER = ["Booking ID", "Fecha", "Customer ID", "Cliente", "País", "Destino", "Tipo Producto",
           "Estado", "Aerolínea", "Hotel", "Monto Total", "Monto Pagado", "Estado Pago",
           "Método Pago"]
-# (id, destination, product, status, total, payment, payment status, method)
-BATCH_A = [
-    ("K55101", "Lisbon", "package", "confirmed", "$2,140.00", "2.140,00", "approved", "Credit Card"),
-    ("K55102", "Porto Alegre", "flight", "confirmed", "USD 655.25", "655,25", "approved", "debit card"),
-    ("K55103", "Arequipa", "hotel", "confirmed", "900", "450.00", "approved", "BANK-TRANSFER"),
-    ("K55104", "Mendoza", "package", "cancelled", "1275", "0", "rejected", "credit_card"),
-    ("K55105", "Paraty", "hotel", "confirmed", "318.40", "318.40", "approved", "wallet"),
-    ("K55106", "Antofagasta", "flight", "pending", "505.00", "0.00", "pending", "debit_card"),
-    ("K55107", "Foz", "package", "confirmed", "1730.15", "1730.15", "approved", "credit card"),
-    ("K55108", "Natal", "hotel", "confirmed", "640", "640", "approved", "Cash"),
-]
-# Expected: approved amount, gap, coverage (2 decimals), last method.
-EXPECTED_A = {
-    "K55101": (2140.0, 0.0, 100.0, "credit_card"),
-    "K55102": (655.25, 0.0, 100.0, "debit_card"),
-    "K55103": (450.0, 450.0, 50.0, "bank_transfer"),
-    "K55104": (0.0, 1275.0, 0.0, None),
-    "K55105": (318.40, 0.0, 100.0, "wallet"),
-    "K55106": (0.0, 505.0, 0.0, None),
-    "K55107": (1730.15, 0.0, 100.0, "credit_card"),
-    "K55108": (640.0, 0.0, 100.0, "cash"),
-}
-
-
-def batch_a_grid(extra_rows=()):
+PRODUCTS, STATUSES = ("flight", "hotel", "package"), ("confirmed", "cancelled", "pending")
+PAYMENTS = ("approved", "refunded", "approved", "rejected", "approved", "pending", "approved")
+WRITTEN = (lambda x: f"$ {x:,.2f}", lambda x: f"{x:.2f}".replace(".", ","), lambda x: f"EUR {x:.2f}", lambda x: f"{x:.1f}")
+METHODS = {"Wallet": "wallet", "BANK TRANSFER": "bank_transfer", "debit-card": "debit_card", "cash": "cash", "Credit.Card": "credit_card"}
+
+
+def made_batch():
+    """Nine bookings: how the document writes them, and the values they stand for."""
+    for i, (product, status) in enumerate(itertools.product(PRODUCTS, STATUSES)):
+        payment, (written, method) = PAYMENTS[i % len(PAYMENTS)], list(METHODS.items())[i % len(METHODS)]
+        total, write = 75.5 * (i + 3), WRITTEN[i % len(WRITTEN)]
+        paid = total * (i % 3) / 2
+        yield {"id": f"N{i}", "product": product, "status": status, "payment": payment, "written": written, "method": method,
+               "total": total, "paid": round(paid, 1), "total_text": write(total), "paid_text": WRITTEN[3](paid)}
+
+
+BATCH = list(made_batch())
+
+
+def batch_grid(extra_rows=()):
     rows = []
-    for i, (bid, dest, prod, status, total, paid, pstatus, method) in enumerate(BATCH_A):
-        airline = "Andes Air" if prod in ("flight", "package") else ""
-        hotel = "Hotel Sol" if prod in ("hotel", "package") else ""
-        rows.append([bid, f"{20 + i}/08/2026", f"C{i:08d}", "Ana  Pérez", "Chile", dest, prod,
-                     status, airline, hotel, total, paid, pstatus, method])
+    for i, b in enumerate(BATCH):
+        airline = "Zonda Sur" if b["product"] != "hotel" else ""
+        hotel = "Posada Lila" if b["product"] != "flight" else ""
+        rows.append([b["id"], f"{i + 3}/11/2025", f"C{i:08d}", "Noa  Vidal", "Perú", f"City {i}", b["product"].upper(),
+                     b["status"], airline, hotel, b["total_text"], b["paid_text"], b["payment"], b["written"]])
     return [HEADER] + rows + [list(r) for r in extra_rows]
 
 
@@ -64,14 +60,15 @@ def normalized(spark, grid, etag="runA"):
     return process_documents(docs)
 
 
-def test_batch_a_gives_eight_records(spark):
-    batch = normalized(spark, batch_a_grid())
+def test_every_row_of_the_batch_gives_its_record(spark):
+    batch = normalized(spark, batch_grid())
     records = {r["booking_id"]: r for r in batch.records.collect()}
-    assert len(records) == 8 and batch.rejects.count() == 0
-    r = records["K55101"]
-    assert (r["total_amount"], r["payment_amount"], r["payment_method"]) == (2140.0, 2140.0, "credit_card")
-    assert r["booking_date"] == "2026-08-20" and r["customer_name"] == "Ana Pérez"
-    assert records["K55103"]["payment_method"] == "bank_transfer"
+    assert len(records) == len(BATCH) and batch.rejects.count() == 0
+    for i, b in enumerate(BATCH):
+        r = records[b["id"]]
+        assert (r["total_amount"], r["payment_amount"], r["payment_method"]) == (b["total"], b["paid"], b["method"])
+        assert (r["product_type"], r["status"], r["payment_status"]) == (b["product"], b["status"], b["payment"])
+        assert r["booking_date"] == f"2025-11-{i + 3:02}" and r["customer_name"] == "Noa Vidal"
 
 
 def test_rejects_blank_rows_and_warnings(spark):
@@ -84,26 +81,26 @@ def test_rejects_blank_rows_and_warnings(spark):
         ["B3", "01/09/2026"] + [""] * 8,                                   # short row
         ["B4", "02/09/2026", "", "", "", "Y", "package", "pending", "", "", "10", "0", "pending", "cripto"],
     ]
-    batch = normalized(spark, batch_a_grid(extra))
+    batch = normalized(spark, batch_grid(extra))
     rejects = {r["row_no"]: r for r in batch.rejects.collect()}
-    assert rejects[10]["reason"] == "missing_required" and rejects[10]["missing"] == ["booking_id"]
-    assert rejects[11]["reason"] == "negative_amount" and rejects[11]["missing"] == []
-    assert rejects[12]["missing"] == ["payment_status"]
-    assert rejects[13]["missing"] == ["product_type", "status", "total_amount", "payment_amount",
+    assert rejects[11]["reason"] == "missing_required" and rejects[11]["missing"] == ["booking_id"]
+    assert rejects[12]["reason"] == "negative_amount" and rejects[12]["missing"] == []
+    assert rejects[13]["missing"] == ["payment_status"]
+    assert rejects[14]["missing"] == ["product_type", "status", "total_amount", "payment_amount",
                                       "payment_status"]
-    assert rejects[10]["raw"]["destination_city"] == "X"
-    assert 9 not in rejects
+    assert rejects[11]["raw"]["destination_city"] == "X"
+    assert 10 not in rejects
     records = {r["booking_id"]: r for r in batch.records.collect()}
     assert records["B4"]["payment_method"] is None
     warn = normalize.supplier_warnings(batch.records).collect()
     assert [(w["booking_id"], w["missing"]) for w in warn] == [("B4", ["airline", "hotel_name"])]
     summary = batch.summary.first()
-    assert (summary["accepted"], summary["rejected"]) == (9, 4)
-    assert summary["booking_ids"][:2] == ["K55101", "K55102"]
+    assert (summary["accepted"], summary["rejected"]) == (len(BATCH) + 1, 4)
+    assert summary["booking_ids"][:2] == ["N0", "N1"]
 
 
 def test_cut_off_headers_fail_the_gate(spark):
-    grid = batch_a_grid()
+    grid = batch_grid()
     grid[0] = [h.replace("Customer ID", "customer_i").replace("Estado Pago", "payment_")
                for h in grid[0]]
     batch = normalized(spark, grid)
@@ -114,24 +111,24 @@ def test_cut_off_headers_fail_the_gate(spark):
 
 
 def test_rightmost_column_wins_and_shuffled_columns_map(spark):
-    grid = batch_a_grid()
+    grid = batch_grid()
     order = list(range(len(HEADER)))[::-1]
     shuffled = [[row[i] for i in order] + ([row[10]] if r else ["importe"])
                 for r, row in enumerate(grid)]
     shuffled[1][-1] = "999"
     batch = normalized(spark, shuffled)
     records = {r["booking_id"]: r for r in batch.records.collect()}
-    assert records["K55101"]["total_amount"] == 999.0
-    assert records["K55102"]["total_amount"] == 655.25
+    assert records["N0"]["total_amount"] == 999.0
+    assert records["N1"]["total_amount"] == BATCH[1]["total"]
 
 
 def _records_frame(spark, rows):
     return spark.createDataFrame(rows, STAGED_SCHEMA)
 
 
-def _staged_a(spark, run="runA", start=None):
+def _staged(spark, run="runA", start=None):
     start = start or dt.datetime(2026, 8, 1, tzinfo=dt.timezone.utc)
-    batch = normalized(spark, batch_a_grid(), etag=run)
+    batch = normalized(spark, batch_grid(), etag=run)
     return batch.records.withColumn("staged_at", F.lit(start).cast("timestamp")).select(
         *[f.name for f in STAGED_SCHEMA.fields])
 
@@ -141,21 +138,20 @@ def test_merge_derives_curated_rows_and_is_idempotent(spark, small_dir):
     path = f"{run_dir(spark, 'test-merge')}/booking_analytics"
     boot = bootstrap_curated(spark, tables, path)
     before = boot.table.count()
-    first = merge_into_curated(spark, path, _staged_a(spark))
-    assert first.audit["inserted"] == 8 and first.table.count() == before + 8
+    first = merge_into_curated(spark, path, _staged(spark))
+    assert first.audit["inserted"] == len(BATCH) and first.table.count() == before + len(BATCH)
     assert first.backup is not None
-    rows = {r["booking_id"]: r for r in first.table.filter(F.col("booking_id").startswith("K5510"))
-            .collect()}
-    for bid, (approved, gap, coverage, method) in EXPECTED_A.items():
-        r = rows[bid]
-        assert r["approved_paid_amount"] == pytest.approx(approved)
-        assert r["payment_gap"] == pytest.approx(gap)
-        assert round(r["payment_coverage_pct"], 2) == coverage
-        assert r["last_payment_method"] == method
-    assert rows["K55102"]["hotel_name"] is None and rows["K55103"]["airline"] is None
-    again = merge_into_curated(spark, path, _staged_a(spark, run="runA2"))
+    rows = {r["booking_id"]: r for r in first.table.filter(F.col("booking_id").startswith("N")).collect()}
+    for b in BATCH:
+        r, approved = rows[b["id"]], b["paid"] if b["payment"] == "approved" else 0.0
+        assert r["approved_paid_amount"] == approved
+        assert r["payment_gap"] == pytest.approx(b["total"] - approved)
+        assert r["payment_coverage_pct"] == pytest.approx(100 * approved / b["total"])
+        assert r["last_payment_method"] == (b["method"] if b["payment"] == "approved" else None)
+        assert (r["airline"] is None, r["hotel_name"] is None) == (b["product"] == "hotel", b["product"] == "flight")
+    again = merge_into_curated(spark, path, _staged(spark, run="runA2"))
     assert again.audit["inserted"] == 0 and again.backup is None
-    assert again.table.count() == before + 8
+    assert again.table.count() == before + len(BATCH)
     restored = store.read_backup(spark, first.backup)
     assert restored.count() == before
 
@@ -180,7 +176,7 @@ def test_merge_plan_counts_add_up(spark):
 
 
 def test_staged_json_round_trip(spark):
-    records = _staged_a(spark)
+    records = _staged(spark)
     folder = f"{run_dir(spark, 'test-staged')}/staged"
     write_staged_records(records, folder)
     back = read_staged_records(spark, folder)
