@@ -12,7 +12,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from farecrest.functions.text import canonical_key
+from farecrest.functions.text import canonical_key, trim_unicode
 
 # Year, month and day capture groups of the accepted document date layouts, in
 # the order they are tried: Y-M-D, D/M/Y, D-M-Y, Y/M/D, D.M.Y (never month first).
@@ -44,7 +44,7 @@ def parse_document_date(col: Column) -> Column:
     Four-digit years, one- or two-digit day and month. Surrounding whitespace is
     ignored.
     """
-    value = F.trim(col)
+    value = trim_unicode(col)
     tries = []
     for pattern, (y, m, d) in DOCUMENT_DATE_LAYOUTS:
         parts = {i: F.regexp_extract(value, pattern, i) for i in (1, 2, 3)}

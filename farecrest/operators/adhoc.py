@@ -9,6 +9,7 @@ is not access control.
 
 from __future__ import annotations
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -53,6 +54,36 @@ def run_adhoc(spark: SparkSession, sql: str, t: DataFrame | None = None,
     return spark.sql(sql)
 
 
+ANSWER_SCHEMA = "statement int, row_no int, verdict string, label string, value double, truncated boolean"
+
+
+def answer_statements(spark: SparkSession, statements: list[str], t: DataFrame, max_rows: int = DEFAULT_MAX_ROWS,
+                      view: str = CURATED_TABLE_NAME) -> DataFrame:
+    """What a read-only query tool answers: the first rows of each permitted statement, or its refusal.
+
+    An answer has a label and a value, the first two columns of the result, in the result's
+    order. ``truncated`` says that more than ``max_rows`` rows were found. A refused statement is
+    not run and gives one row without either; one that Spark cannot run gives 'error' the same way.
+    """
+    log = spark.createDataFrame(list(enumerate(statements, 1)), "statement int, sql_text string")
+    verdicts = {r["statement"]: r["verdict"] for r in screen_statements(log, allowed_table=view).collect()}
+    answers = []
+    for number, sql in enumerate(statements, 1):
+        verdict, rows = verdicts[number], []
+        if verdict == "ok":
+            try:
+                found = run_adhoc(spark, sql, t, view)
+                found = found.toDF(*[f"c{i}" for i in range(len(found.columns))])
+                value = F.col("c1").cast("string").try_cast("double") if len(found.columns) > 1 else F.lit(None).cast("double")
+                rows = found.select(F.col("c0").cast("string"), value).take(max_rows + 1)
+            except PySparkException:
+                verdict = "error"
+        answers += [(number, i, verdict, *row, len(rows) > max_rows) for i, row in enumerate(rows[:max_rows], 1)]
+        if verdict != "ok":
+            answers.append((number, 0, verdict, None, None, False))
+    return spark.createDataFrame(answers, ANSWER_SCHEMA)
+
+
 def effective_limit(requested: int | None, max_rows: int = DEFAULT_MAX_ROWS) -> int:
     """The row cap: the requested limit when it is at most ``max_rows``, else ``max_rows``."""
     if requested is None or requested > max_rows:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farecrest.contract import RECORD_FIELDS
 from farecrest.operators.extract import assign_run_id, parse_arrival_events
 
 MERGE_START = "merge started: table="
@@ -92,3 +93,38 @@ def run_timeline(documents: DataFrame, arrivals: DataFrame, ledger: DataFrame, m
     return stacked.select(
         "run_id", F.row_number().over(own.orderBy("ts", "kind", "source_id")).cast("bigint").alias("seq"), "ts", "kind", "source_id", "detail",
         ((F.unix_micros("ts") - F.min(F.unix_micros("ts")).over(own)) / 1e6).alias("elapsed_s"))
+
+
+def replay_differences(first: DataFrame, replayed: DataFrame, archived: DataFrame) -> DataFrame:
+    """Records of two passes over the same documents, side by side, with what the archive holds of each run.
+
+    ``match`` is 'equal', 'changed' when a field differs, 'lost' when only the first pass has the
+    record and 'new' when only the replay has it. The fields are those of the replay.
+    """
+    keys, fields = ["run_id", "row_no"], list(RECORD_FIELDS)
+    old = first.select(*keys, F.struct(*fields).alias("old"))
+    new = replayed.select(*keys, F.struct(*fields).alias("new"))
+    match = (F.when(F.col("new").isNull(), "lost").when(F.col("old").isNull(), "new")
+             .when(F.col("old").eqNullSafe(F.col("new")), "equal").otherwise("changed"))
+    runs = archived.select(F.col("etag").alias("run_id"), "archived_at", F.size("blocks").cast("bigint").alias("block_count"))
+    return old.join(new, keys, "full").join(runs, "run_id", "left").select(
+        *keys, "archived_at", "block_count", *[F.col("new")[f].alias(f) for f in fields], match.alias("match"))
+
+
+def booking_sources(current: DataFrame, staged: DataFrame, documents: DataFrame) -> DataFrame:
+    """Where each booking comes from once ``staged`` document records are merged into ``current``.
+
+    ``ignored`` counts the records of a booking that changed nothing, because the table or an
+    earlier record had it already.
+    """
+    origin = F.min(F.struct("staged_at", "run_id", "row_no")).alias("first")
+    brought = staged.where("booking_id IS NOT NULL").groupBy("booking_id").agg(origin, F.count(F.lit(1)).alias("records"))
+    both = current.select("booking_id", F.lit("export").alias("source")).join(brought, "booking_id", "full")
+    new = F.col("source").isNull()
+    traced = both.select(
+        "booking_id", F.coalesce("source", F.lit("document")).alias("source"), F.when(new, F.col("first.run_id")).alias("run_id"),
+        F.when(new, F.col("first.row_no")).alias("row_no"),
+        (F.coalesce("records", F.lit(0)) - new.cast("int")).cast("bigint").alias("ignored"))
+    runs = documents.select(F.col("etag").alias("run_id"), "object_key", "archived_at")
+    return traced.join(runs, "run_id", "left").select(
+        "booking_id", "source", "run_id", "row_no", "object_key", "archived_at", "ignored")

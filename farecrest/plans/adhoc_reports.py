@@ -38,6 +38,22 @@ def adhoc_sql(spark: SparkSession, base_dir: str, sql: str = SAMPLE_ADHOC_SQL) -
     return adhoc.run_adhoc(spark, sql, curated_plan(Tables(spark, base_dir)))
 
 
+# Submitted statements of every kind: long and short results, a verb, two statements, another table.
+SAMPLE_STATEMENTS = (
+    "SELECT booking_id, truncate(total_amount) FROM booking_analytics ORDER BY 1",
+    "WITH c (k, n) AS (SELECT status, COUNT(*) FROM booking_analytics GROUP BY 1) "
+    "SELECT replace(k, 'e', '_'), n FROM c ORDER BY k NULLS LAST LIMIT 3",
+    "DROP TABLE booking_analytics",
+    "SELECT 'x', 1 FROM booking_analytics; DELETE FROM booking_analytics",
+    "SELECT name, 1 FROM payments_raw",
+)
+
+
+def guarded_adhoc_answers(spark: SparkSession, base_dir: str, statements: tuple[str, ...] = SAMPLE_STATEMENTS) -> DataFrame:
+    """The query tool's answers to submitted statements: capped rows, or a refusal."""
+    return adhoc.answer_statements(spark, list(statements), curated_plan(Tables(spark, base_dir)))
+
+
 def result_typing(spark: SparkSession, base_dir: str) -> DataFrame:
     """Type the product-mix report back from an all-text rendering of it.
 

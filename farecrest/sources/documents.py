@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farecrest.operators.extract import DOCUMENT_EXTENSIONS, is_document, last_extension
 from farecrest.sources.staged import MICROSECONDS
@@ -41,8 +40,7 @@ def archive_blocks(documents: DataFrame, path: str) -> None:
      .partitionBy("run_id").option("timestampFormat", MICROSECONDS).json(path))
 
 
-def read_blocks(spark: SparkSession, path: str) -> DataFrame:
-    """Replay archived OCR responses with their declared schema."""
-    schema = T.StructType(OCR_DOCUMENTS_SCHEMA.fields + [T.StructField("run_id", T.StringType())])
-    df = spark.read.schema(schema).json(path)
+def read_blocks(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
+    """Replay archived OCR responses with their declared schema; of one run only its own folder is read."""
+    df = spark.read.schema(OCR_DOCUMENTS_SCHEMA).json(path if run_id is None else f"{path}/run_id={run_id}")
     return df.select(*[f.name for f in OCR_DOCUMENTS_SCHEMA.fields])

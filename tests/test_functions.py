@@ -35,7 +35,7 @@ def test_parse_amount(spark, raw, want):
 # Every accepted order and separator, with and without leading zeros, then texts that are no such date.
 DATES = [(text.format(y=d.year, m=d.month, d=d.day), d) for d in (dt.date(2023, 2, 7), dt.date(2024, 2, 29))
          for text in ("{y}-{m:02}-{d:02}", "{d:02}/{m:02}/{y}", "{d}/{m}/{y}", "{d}-{m}-{y}", "{y}/{m}/{d}", "{d:02}.{m:02}.{y}",
-                      " {y}-{m}-{d} ")]
+                      "\t{y}-{m}-{d} ")]
 DATES += [(text, None) for text in ("29/02/2023", "12/31/2023", "7 Feb 2023", "31.04.2024", "2023.02.07", "07-02-23", "0000-05-05", " ", None)]
 
 

@@ -6,11 +6,15 @@ import datetime as dt
 
 import pytest
 
+from pyspark.sql import functions as F
+
 from farecrest.operators import history, merge
-from farecrest.plans import merge_reports, operations_reports
+from farecrest.plans import adhoc_reports, document_reports, merge_reports, operations_reports
 from farecrest.plans.curation import curated_plan
+from farecrest.plans.intake import process_documents
 from farecrest.plans.sql import report_sql
 from farecrest.sources import tables as t
+from farecrest.sources.documents import archive_blocks, read_blocks
 
 from conftest import duckdb_rows, same_rows
 
@@ -77,3 +81,42 @@ def test_conflicts_are_the_fields_that_differ(spark, small_dir):
     assert {(r.booking_id, r.run_id, r.row_no, r.field, shown(r.kept_text, r.kept_amount), shown(r.ignored_text, r.ignored_amount))
             for r in got} == want
     assert len(got) == len(want) > 0
+
+
+def test_replay_from_the_archive(spark, small_dir, tmp_path):
+    rows = document_reports.archive_replay(spark, small_dir).collect()
+    records = process_documents(t.Tables(spark, small_dir).ocr_documents).records.cache()
+    assert len(rows) == records.count() > 0 and {r["match"] for r in rows} == {"equal"}
+    documents = t.Tables(spark, small_dir).ocr_documents
+    archive_blocks(documents, f"{tmp_path}/raw")
+    run = rows[0]["run_id"]
+    one = read_blocks(spark, f"{tmp_path}/raw", run)
+    assert [r["etag"] for r in one.select("etag").collect()] == [run]
+    damaged = records.where(F.col("run_id") != run).withColumn("status", F.when(F.col("row_no") == 1, "odd").otherwise(F.col("status")))
+    got = {(r["run_id"] == run, r["row_no"] == 1, r["match"]) for r in history.replay_differences(records, damaged, documents).collect()}
+    assert {(first, match) for first, _, match in got} == {(True, "lost"), (False, "changed"), (False, "equal")}
+    assert (False, True, "equal") not in got and (False, False, "changed") not in got
+
+
+def test_sources_of_bookings(spark):
+    current = spark.createDataFrame([("old",), ("both",)], "booking_id string")
+    staged = spark.createDataFrame([("both", at(1), "r1", 1), ("new", at(2), "r2", 1), ("new", at(1), "r1", 3), ("new", at(1), "r1", 2)],
+                                   "booking_id string, staged_at timestamp, run_id string, row_no int")
+    documents = spark.createDataFrame([("r1", "a.pdf", at(1), 1, []), ("r2", "b.pdf", at(2), 1, [])], t.OCR_DOCUMENTS_SCHEMA)
+    got = {tuple(r) for r in history.booking_sources(current, staged, documents).collect()}
+    assert got == {("old", "export", None, None, None, None, 0), ("both", "export", None, None, None, None, 1),
+                   ("new", "document", "r1", 2, "a.pdf", at(1), 2)}
+
+
+def test_answers_and_refusals(spark, small_dir):
+    rows = adhoc_reports.guarded_adhoc_answers(spark, small_dir).collect()
+    long = [r for r in rows if r["statement"] == 1]
+    table = {r["booking_id"]: r["total_amount"] for r in curated_plan(t.Tables(spark, small_dir)).collect()}
+    assert [(r["row_no"], r["label"], r["value"], r["truncated"]) for r in long] == [
+        (i, b, None if table[b] is None else float(int(table[b])), True) for i, b in enumerate(sorted(table)[:200], 1)]
+    short = [r for r in rows if r["statement"] == 2]
+    assert [r["row_no"] for r in short] == [1, 2, 3] and not any(r["truncated"] for r in short)
+    assert [tuple(r)[:5] for r in rows if r["row_no"] == 0] == [
+        (3, 0, "not_select", None, None), (4, 0, "stacked", None, None), (5, 0, "foreign_table", None, None)]
+    broken = adhoc_reports.guarded_adhoc_answers(spark, small_dir, ("SELECT nothing FROM booking_analytics", "SELECT count(*) FROM booking_analytics"))
+    assert [tuple(r) for r in broken.collect()] == [(1, 0, "error", None, None, False), (2, 1, "ok", str(len(table)), None, False)]
