@@ -5,8 +5,13 @@ known licence sentence, and the sequence of identifiers is matched against order
 licence rules. A rule takes the sentences it explains, so one text may carry
 several licences; known sentences that no rule explains are reported as left over.
 
-Only texts with a word that every known sentence contains are cut. NULL and empty
-texts have no sentences and no licences.
+Besides the sentences of full notices, a sentence counts that names one of some forty
+licences as the terms of something ("licensed under the MIT License", an SPDX line, a
+title line such as "ISC License").
+
+Only texts and sentences with a word or phrase that every known sentence contains are
+looked at. NULL and empty texts have no sentences and no licences. Repeated rows are
+judged one by one, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
@@ -19,7 +24,50 @@ from pyspark.sql import functions as F
 from farecrest.llm.columns import let, read_table
 
 # Words of which each known sentence has at least one.
-SIGNAL = r"(?i)licen[sc]e|copyright|permission|redistribut|warrant|reserved"
+SIGNAL = (r"(?i)licen[sc]e|copyright|permission|redistribut|warrant|reserved|either version"
+          r"|(?:released|distributed|available|published|provided|covered|dedicated|terms|conditions) (?:under|of|to|by)\b")
+
+# Licences by SPDX identifier, and how sentences name them in lower case without most marks.
+_V = r"(?: version| v)? ?"
+NAMES = (
+    ("AGPL-3.0", rf"(?:gnu )?(?:affero general public license|agpl)(?: version|-| v|v)? ?3(?:\.0)?(?:-only|-or-later)?"),
+    ("LGPL-3.0", rf"(?:gnu )?(?:lesser general public license|lgpl)(?: version|-| v|v)? ?3(?:\.0)?(?:-only|-or-later)?"),
+    ("LGPL-2.1", rf"(?:gnu )?(?:lesser general public license|lgpl)(?: version|-| v|v)? ?2\.1(?:-only|-or-later)?"),
+    ("GPL-3.0", rf"(?:gnu )?(?:general public license|gpl)(?: version|-| v|v)? ?3(?:\.0)?(?:-only|-or-later)?"),
+    ("GPL-2.0", rf"(?:gnu )?(?:general public license|gpl)(?: version|-| v|v)? ?2(?:\.0)?(?:-only|-or-later)?"),
+    ("GFDL-1.3", rf"(?:gnu )?(?:free documentation license|gfdl)(?:{_V}|-)1\.3(?:-only|-or-later)?"),
+    ("Apache-2.0", rf"apache(?: software)?(?: license)?(?:{_V}|-)2(?:\.0)?"),
+    ("BSD-2-Clause", r"(?:bsd[ -]2[ -]clause|2[ -]clause bsd|simplified bsd|freebsd)"),
+    ("BSD-3-Clause", r"(?:bsd[ -]3[ -]clause|3[ -]clause bsd|new bsd|modified bsd|revised bsd)"),
+    ("0BSD", r"(?:0bsd|zero[ -]clause bsd|bsd zero[ -]clause)"),
+    ("BSD", r"bsd(?:[ -]style)?"),
+    ("MIT", r"(?:mit|expat|mit x11)"),
+    ("ISC", r"isc"),
+    ("Unlicense", r"(?:the )?unlicense"),
+    ("Zlib", r"(?:zlib|zlib libpng)"),
+    ("BSL-1.0", rf"(?:boost software license|bsl)(?:{_V}|-)1\.0"),
+    ("MPL-2.0", rf"(?:mozilla public license|mpl)(?:{_V}|-)2(?:\.0)?"),
+    ("MPL-1.1", rf"(?:mozilla public license|mpl)(?:{_V}|-)1\.1"),
+    ("EPL-2.0", rf"(?:eclipse public license|epl)(?: -)?(?:{_V}|-)2(?:\.0)?"),
+    ("EPL-1.0", rf"(?:eclipse public license|epl)(?: -)?(?:{_V}|-)1(?:\.0)?"),
+    ("CDDL-1.0", rf"(?:common development and distribution license|cddl)(?:{_V}|-)1(?:\.0)?"),
+    ("EUPL-1.2", rf"(?:european union public licen[sc]e|eupl)(?:{_V}|-)1\.2"),
+    ("Artistic-2.0", rf"artistic(?: license)?(?:{_V}|-)2(?:\.0)?"),
+    ("Python-2.0", rf"(?:python software foundation license|psf license|python-2\.0)(?:{_V}2)?"),
+    ("PostgreSQL", r"postgresql"),
+    ("OFL-1.1", rf"(?:sil )?(?:open font license|ofl)(?:{_V}|-)1\.1"),
+    ("MS-PL", r"(?:microsoft public license|ms-pl)"),
+    ("NCSA", r"(?:university of illinois ncsa open source|ncsa)"),
+    ("ODbL-1.0", rf"(?:open database license|odbl)(?:{_V}|-)1(?:\.0)?"),
+    ("WTFPL", r"(?:wtfpl|do what the fuck you want to public license)"),
+    ("CC0-1.0", r"(?:creative commons zero|cc0)(?:[ -]?(?:v)?1\.0)?(?: universal)?"),
+    *((f"CC-BY{short.upper()}-4.0", rf"(?:cc[ -]by{short}|creative commons attribution{long})[ -]4\.0(?: international)?")
+      for short, long in (("-nc-sa", "-noncommercial-sharealike"), ("-nc-nd", "-noncommercial-noderiv(?:ative)?s"),
+                          ("-nc", "-noncommercial"), ("-sa", "-sharealike"), ("-nd", "-noderiv(?:ative)?s"), ("", ""))),
+)
+# What stands before a name that is the terms of something.
+_TERMS = (r"(?:.*\b)?(?:under|terms of|conditions of|subject to|spdx-license-identifier|dedicated to|^licen[sc]e)"
+          r"(?: (?:is|the|a|an|terms|of|and|conditions|version))*")
 
 # Identifier and normalised wording of known licence sentences. Wordings are
 # expressions over lower-case words with single blanks; the first that matches counts.
@@ -44,12 +92,14 @@ SENTENCES = (
     ("gpl2", r".*(?:under|terms of) the gnu general public license.* version 2.*"),
     ("gpl_warranty", r".* is distributed in the hope that it will be useful but without any warranty.*"),
     ("gpl_copy", r"you should have received a copy of the gnu (?:\w+ )?general public license.*"),
-    ("mpl2", r".*subject to the terms of the mozilla public license v\. 2\.0"),
-    ("cc_by_nc_sa", r".*licensed under (?:a )?cc by-nc-sa 4\.0.*"),
-    ("cc_by_nc_nd", r".*licensed under (?:a )?cc by-nc-nd 4\.0.*"),
-    ("cc_by_nc", r".*licensed under (?:a )?cc by-nc 4\.0.*"),
-    ("cc_by_sa", r".*licensed under (?:a )?cc by-sa 4\.0.*"),
-    ("cc_by", r".*licensed under (?:a )?cc by 4\.0.*"),
+    *((spdx, rf"{_TERMS} {name}(?: .*)?|(?:the )?{name}(?: licen[sc]e)(?: .{{0,40}})?") for spdx, name in NAMES),
+    # The usual header names the version in a part of its own: "...; either version 2 of the License, or ...".
+    ("agpl", r".*(?:under|terms of) the gnu affero general public license.*"),
+    ("lgpl", r".*(?:under|terms of) the gnu lesser general public license.*"),
+    ("gpl", r".*(?:under|terms of) the gnu general public license.*"),
+    ("version2.1", r"either version 2\.1.*"),
+    ("version2", r"either version 2.*"),
+    ("version3", r"either version 3.*"),
     ("copyright", r"(?:portions )?copyright (?:c )?[0-9]{4}.*"),
     ("reserved", r"all rights reserved(?:.*copyright.*)?|(?:copyright|(?:c )?[0-9]{4}).*all rights reserved"),
 )
@@ -65,12 +115,10 @@ RULES = (
     ("LGPL-3.0", r"lgpl3;(?:gpl_warranty;)?(?:gpl_copy;)?"),
     ("GPL-3.0", r"gpl3;(?:gpl_warranty;)?(?:gpl_copy;)?"),
     ("GPL-2.0", r"gpl2;(?:gpl_warranty;)?(?:gpl_copy;)?"),
-    ("MPL-2.0", r"mpl2;"),
-    ("CC-BY-NC-SA-4.0", r"cc_by_nc_sa;"),
-    ("CC-BY-NC-ND-4.0", r"cc_by_nc_nd;"),
-    ("CC-BY-NC-4.0", r"cc_by_nc;"),
-    ("CC-BY-SA-4.0", r"cc_by_sa;"),
-    ("CC-BY-4.0", r"cc_by;"),
+    *((f"{name.upper()}-{version}", rf"{name};version{number};(?:gpl_warranty;)?(?:gpl_copy;)?") for name, version, number in (
+        ("agpl", "3.0", "3"), ("lgpl", "3.0", "3"), ("lgpl", "2.1", r"2\.1"), ("gpl", "3.0", "3"), ("gpl", "2.0", "2"))),
+    *((spdx, rf"{spdx};(?:gpl_warranty;)?(?:gpl_copy;)?") for spdx, _ in NAMES),
+    ("GPL", r"gpl;(?:gpl_warranty;)?(?:gpl_copy;)?"),
 )
 
 
@@ -80,6 +128,9 @@ def sentences(text: Column) -> Column:
     A line that goes on in lower case or after a comment mark continues its sentence.
     """
     plain = F.regexp_replace(text, r"(?m)^[\x20\x09]*(?:#+|//+|\*+|--+|;+)[\x20\x09]?", "")
+    # A label stays with what follows it, and so does the stop of a short "v.".
+    plain = F.regexp_replace(plain, r"(?i)(licen[sc]e(?:-identifier)?):\s*", "$1 ")
+    plain = F.regexp_replace(plain, r"(?i)\bv\.\s*(?=[0-9])", "v")
     parts = F.split(plain, r"(?<=[.:;!?])\s+|\n\s*\n|\n(?=\s*[\p{Lu}0-9])")
     words = F.transform(F.filter(parts, lambda s: s.rlike(SIGNAL)),
                         lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}0-9.+-]+", " ")))
