@@ -9,7 +9,9 @@ of A-Z. Two are linked when they share at least 0.8 of their distinct shingles
    shingle that arrives first. Registers of two documents agree with the
    probability Jaccard of their weighted shingles. Time ends soon after all
    registers are expected to be filled, so most shingles of a long document stop
-   at their first arrival; a document with registers left gets more time.
+   at their first arrival; a document with registers left gets more time. Documents
+   with repeated shingles get a second signature in which all shingles weigh the same,
+   since the rule above ignores repeats. Without repeats the two are equal.
 2. Documents with the same shingles are merged at once, so a text copied a million
    times goes on as one row.
 3. Banding. Bands are fixed choices of eight registers; documents with an equal band
@@ -27,7 +29,8 @@ of A-Z. Two are linked when they share at least 0.8 of their distinct shingles
    the first of the buckets it shares.
 
 NULL texts and texts without words are never linked. Rows that repeat a doc_id
-count as one document, similar to whatever one of its rows is similar to.
+count as one document, similar to whatever one of its rows is similar to. An empty
+table gives an empty result.
 """
 
 from __future__ import annotations
@@ -95,22 +98,43 @@ def _shingle_sets(batch: pa.RecordBatch) -> Iterator[tuple[pa.Array, np.ndarray,
             yield ids, keys & ((np.uint64(1) << _ELEMENT_BITS) - np.uint64(1)), counts, rows
 
 
+def _bands(elements: np.ndarray, weights: np.ndarray, rows: np.ndarray, n_rows: int) -> np.ndarray:
+    """Band hashes (n_rows x BANDS) of the weighted element sets."""
+    registers = prob_minhash(elements, weights, rows, n_rows)
+    bands = np.zeros((n_rows, len(BANDS)), np.uint64) + np.arange(len(BANDS), dtype=np.uint64)
+    for place in BANDS.T:
+        bands = mix(bands * np.uint64(31) + registers[:, place])
+    return bands
+
+
+def band_hashes(elements: np.ndarray, counts: np.ndarray, rows: np.ndarray, n_rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Bands of all documents, one after another, and where each document's begin and end.
+
+    A document with repeats has those of both signatures, some of them twice.
+    """
+    plain = _bands(elements, np.ones(len(elements)), rows, n_rows)
+    repeats = np.bincount(rows, counts > 1, n_rows) > 0
+    ends = np.cumsum(np.where(repeats, 2, 1) * len(BANDS))
+    if not repeats.any():
+        return plain.reshape(-1), np.append(0, ends)
+    use, place = repeats[rows], np.cumsum(repeats) - 1
+    weighted = _bands(elements[use], 1 + np.log(counts[use]), place[rows[use]], repeats.sum())
+    order = np.argsort(np.append(np.arange(n_rows), np.flatnonzero(repeats)), kind="stable")
+    return np.concatenate([plain, weighted])[order].reshape(-1), np.append(0, ends)
+
+
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """doc_id, two hashes of the shingle set, and the bands."""
     for batch in batches:
         for ids, shingles, counts, rows in _shingle_sets(batch):
             spread = mix(shingles)
             firsts = np.flatnonzero(np.diff(rows, prepend=-1))
-            registers = prob_minhash(spread, 1 + np.log(counts), rows, len(ids))
-            bands = np.zeros((len(ids), len(BANDS)), np.uint64) + np.arange(len(BANDS), dtype=np.uint64)
-            for place in BANDS.T:
-                bands = mix(bands * np.uint64(31) + registers[:, place])
+            bands, limits = band_hashes(spread, counts, rows, len(ids))
             yield pa.RecordBatch.from_arrays([
                 ids.cast(pa.int64()),
                 pa.array(np.add.reduceat(mix(spread + np.uint64(5)), firsts).view(np.int64)),
                 pa.array(np.add.reduceat(mix(spread + np.uint64(9)), firsts).view(np.int64)),
-                pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, len(BANDS), dtype=np.int32)),
-                                         pa.array(bands.reshape(-1).view(np.int64))),
+                pa.ListArray.from_arrays(pa.array(limits.astype(np.int32)), pa.array(bands.view(np.int64))),
             ], ["doc_id", "set_a", "set_b", "bands"])
 
 
@@ -174,7 +198,7 @@ def _to_smallest(groups: DataFrame) -> DataFrame:
 
 def _buckets(distinct: DataFrame) -> DataFrame:
     """Members of all buckets with company: bucket, node, and how many companions the node has in all."""
-    return (distinct.select(F.col("doc_id").alias("node"), F.explode("bands").alias("bucket"))
+    return (distinct.select(F.col("doc_id").alias("node"), F.explode(F.array_distinct("bands")).alias("bucket"))
             .withColumn("members", F.count("*").over(Window.partitionBy("bucket"))).where("members > 1")
             .select("bucket", "node", F.sum("members").over(Window.partitionBy("node")).alias("company"),
                     F.col("node").alias("component")))
@@ -244,11 +268,21 @@ def group_near_copies(docs: DataFrame, similarity: float = SIMILARITY) -> DataFr
 def keep_one_per_group(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
     """``docs`` without near copies: of each group the document with the smallest doc_id stays.
 
-    Of rows that repeat a doc_id one stays. Rows without doc_id all stay.
+    Every row is judged by its own text, so different texts under one doc_id, or without
+    one, all stay. A row without doc_id gives way to one with it. Texts without words
+    stay, once for each doc_id and text.
     """
-    copies = group_near_copies(docs, similarity).where("group_id < doc_id").select("doc_id").distinct()
-    numbered = docs.where("doc_id IS NOT NULL").join(copies, "doc_id", "left_anti").select(docs.columns)
-    return numbered.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
+    spark = docs.sparkSession
+    folder = run_dir(spark, "one-per-group")
+    docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")).write.parquet(f"{folder}/rows")
+    rows = spark.read.parquet(f"{folder}/rows")
+    texts = rows.select(F.col("row").alias("doc_id"), F.col("document.text").alias("text"))
+    ids = rows.select("row", F.col("document.doc_id").alias("id"), F.xxhash64("document.text").alias("text_hash"))
+    first = F.min(F.struct(F.col("id").isNull().alias("unnamed"), "id", "row", "text_hash"))
+    # Rows left with equal id and text have no words: any others are in one group.
+    kept = (ids.join(group_near_copies(texts, similarity).withColumnRenamed("doc_id", "row"), "row")
+            .groupBy("group_id").agg(first.alias("first")).groupBy("first.id", "first.text_hash").agg(F.min("first.row").alias("row")))
+    return rows.join(kept.select("row"), "row", "left_semi").select("document.*")
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -60,6 +60,32 @@ def test_registers_estimate_weighted_similarity():
     assert abs(hits / (40 * n.REGISTERS) - 90 / 110) < 0.04
 
 
+def test_repeated_sections_do_not_hide_copies():
+    rng = np.random.default_rng(8)
+    for distinct, common in ((270, 240), (110, 100)):  # similarity 0.8 and 0.83
+        found = 0
+        for _ in range(150):
+            pool = rng.integers(1, 2**48, distinct + distinct - common, dtype=np.uint64)
+            both, rows = np.concatenate([pool[:distinct], pool[-distinct:]]), np.repeat([0, 1], distinct)
+            counts = np.ones(2 * distinct, int)
+            counts[distinct - common:distinct - common + common // 3] = 10  # a third of what they share, in the first only
+            bands, limits = n.band_hashes(both, counts, rows, 2)
+            assert list(limits) == [0, 96, 144]
+            found += bool(set(bands[:96]) & set(bands[96:]))
+        assert found >= 0.95 * 150
+
+
+def test_rows_are_judged_by_their_own_text(spark):
+    texts = [prose(i, 80) for i in range(4)]
+    rows = [(1, texts[0]), (2, texts[0]), (2, texts[1]), (2, texts[1]), (None, texts[2]), (None, texts[3]), (5, texts[3]),
+            (6, None), (6, None), (None, None), (7, " ")]
+    docs = spark.createDataFrame([(*r, "kept") for r in rows], "doc_id long, text string, row string")
+    kept = n.keep_one_per_group(docs).collect()
+    assert {r.row for r in kept} == {"kept"}
+    assert sorted(((r.doc_id, r.text) for r in kept), key=str) == sorted(
+        [(1, texts[0]), (2, texts[1]), (None, texts[2]), (5, texts[3]), (6, None), (None, None), (7, " ")], key=str)
+
+
 def test_no_documents(spark):
     assert n.group_near_copies(documents(spark, [])).collect() == []
 
