@@ -93,7 +93,8 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: fl
                 max_epochs: float = MAX_EPOCHS, seed: int = 17) -> DataFrame:
     """``sized`` documents with ``source_size``, ``target`` and ``taken`` words of each.
 
-    Columns with these names are replaced, and ``text_hash`` goes. A document's turn
+    Columns with these names are replaced, and ``text_hash`` goes; all others stay,
+    whatever their names. A document's turn
     depends on its id and text; the row number only orders rows that are equal in
     both, and is written with them so that it stays. What is known per source is
     written too: with a known small size it reaches the documents without a
@@ -102,7 +103,8 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: fl
     spark = sized.sparkSession
     folder = run_dir(spark, "source-mix")
     turn = F.struct(F.xxhash64(F.lit(seed), "doc_id", "text_hash").alias("hash"), F.monotonically_increasing_id().alias("row"))
-    sized.drop("source_size", "target", "taken").withColumn("turn", turn).drop("text_hash").write.parquet(f"{folder}/sized")
+    document = F.struct(*sized.drop("source_size", "target", "taken", "text_hash").columns)
+    sized.select("source", "size", turn.alias("turn"), document.alias("document")).write.parquet(f"{folder}/sized")
     sized = spark.read.parquet(f"{folder}/sized")
     whole_words = F.floor("target")
     some = F.col("source_size") > 0
@@ -115,7 +117,7 @@ def mix_sources(sized: DataFrame, weights: tuple[int, ...] = WEIGHTS, epochs: fl
     fraction = F.when(F.col("turn") < F.col("last"), F.col("size")).when(F.col("turn") == F.col("last"), F.col("part")).otherwise(0)
     return (_with_source(_with_source(sized, targets), spark.read.parquet(f"{folder}/last"))
             .withColumn("taken", (F.col("repeats") * F.col("size") + fraction).cast("long"))
-            .drop("turn", "repeats", "rest", "last", "part"))
+            .select("document.*", "source_size", "target", "taken"))
 
 
 def mixed_texts(mixed: DataFrame) -> DataFrame:

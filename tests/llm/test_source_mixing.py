@@ -70,6 +70,14 @@ def test_fractions_are_samples_of_whole_documents(spark):
     assert sorted((r.doc_id, r.taken) for r in again) == sorted((r.doc_id, r.taken) for r in rows)
 
 
+def test_columns_of_any_name_stay(spark):
+    docs = documents(spark, [prose(i, 30) for i in range(12)], source=["a", "b", "c"] * 4)
+    names = ["last", "part", "repeats", "of_source", "turn", "rest", "document", "slice"]
+    more = m.mix_sources(m.with_sizes(docs.withColumns({name: F.lit(name) for name in names}))).collect()
+    assert all(r[name] == name for r in more for name in names)
+    assert {r.doc_id: r.taken for r in more} == {r.doc_id: r.taken for r in m.mix_sources(m.with_sizes(docs)).collect()}
+
+
 def test_empty_and_wordless_tables(spark):
     assert m.mix_sources(m.with_sizes(documents(spark, []))).collect() == []
     rows = m.mix_sources(m.with_sizes(documents(spark, [None, " "]))).collect()
