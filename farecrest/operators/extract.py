@@ -1,18 +1,17 @@
 """Rebuild document tables from OCR blocks, and turn arrival events into runs.
 
 An OCR response is a flat list of blocks linked by ids: TABLE -> CELL ->
-WORD or SELECTION_ELEMENT. Ids resolve within one document only. Instead of
-walking a per-document dictionary, every step here is a relational operation
-over all documents at once: blocks are exploded with their position, each id
-resolves to its last block (a hash aggregate on (run, id)), edges are joined to
-the blocks they name, and grids are assembled with grouped aggregates. Every
-key starts with the run id, so work spreads over documents and no document's
-blocks leave the tasks that handle its keys.
+WORD or SELECTION_ELEMENT. Ids resolve within one document only. All documents
+are rebuilt at once, as grouped aggregates and windows: blocks and the links to
+them meet by id, words join into cells, cells into rows, and the largest table
+stays. Rows are dealt over the tasks once, by run; every later key starts with
+the run, so no step needs another shuffle, and a task holds one row or one id's
+links at a time, never a whole document.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -115,97 +114,76 @@ def explode_blocks(documents: DataFrame) -> DataFrame:
     return exploded.select("run_id", "pos", "b.*")
 
 
-def resolve_ids(blocks: DataFrame) -> DataFrame:
-    """The block each id names within its document: the last one listed with that id."""
-    return (
-        blocks.filter(F.col("id").isNotNull())
-        .groupBy("run_id", "id")
-        .agg(F.max_by(F.struct("pos", "block_type", "text", "selection_status",
-                               "row_index", "column_index"), "pos").alias("w"))
-        .select("run_id", "id", "w.*")
-    )
-
+def resolved_links(blocks: DataFrame) -> DataFrame:
+    """Every CHILD link of a TABLE or CELL with the block it names, the last one listed with that id.
 
-def child_edges(blocks: DataFrame, parent_types: tuple[str, ...]) -> DataFrame:
-    """CHILD edges of the given parent blocks, with their listed order (rel_pos, id_pos)."""
-    rels = blocks.filter(F.col("block_type").isin(list(parent_types))).select(
-        "run_id", F.col("pos").alias("parent_pos"), F.col("block_type").alias("parent_type"),
-        F.posexplode("relationships").alias("rel_pos", "rel"),
-    ).filter(F.col("rel.type") == "CHILD")
-    return rels.select(
-        "run_id", "parent_pos", "parent_type", "rel_pos",
-        F.posexplode("rel.ids").alias("id_pos", "child_id"),
+    (run_id, parent, parent_type, rel_pos, id_pos, child), where ``parent`` is the
+    parent's position and the other two give the listed order. Links to ids that name
+    nothing are left out.
+    """
+    block = F.struct("pos", "block_type", "text", "selection_status", "row_index", "column_index")
+    link = "struct<parent:int,parent_type:string,rel_pos:int,id_pos:int>"
+    none = F.array().cast(f"array<struct<id:string,link:{link}>>")
+
+    def links(rel: Column, rel_pos: Column) -> Column:
+        named = F.transform(rel["ids"], lambda child, id_pos: F.struct(
+            child.alias("id"), F.struct(F.col("pos").alias("parent"), F.col("block_type").alias("parent_type"),
+                                        rel_pos.alias("rel_pos"), id_pos.alias("id_pos")).alias("link")))
+        return F.when(rel["type"] == "CHILD", F.coalesce(named, none)).otherwise(none)
+
+    own = F.array(F.struct("id", F.lit(None).cast(link).alias("link")))
+    listed = F.when(F.col("block_type").isin("TABLE", "CELL"), F.flatten(F.transform("relationships", links)))
+    entries = blocks.filter(F.col("run_id").isNotNull()).select(
+        "run_id", block.alias("block"), F.explode(F.concat(own, F.coalesce(listed, none))).alias("entry"))
+    return (
+        entries.select("run_id", "entry.id", "entry.link", F.when(F.col("entry.link").isNull(), F.col("block")).alias("block"))
+        .filter(F.col("id").isNotNull())
+        .repartition("run_id")
+        .groupBy("run_id", "id").agg(F.max_by("block", "block.pos").alias("child"), F.collect_list("link").alias("links"))
+        .filter(F.col("child").isNotNull())
+        .select("run_id", "child", F.explode("links").alias("link"))
+        .select("run_id", "link.*", "child")
     )
 
 
-def cell_texts(edges: DataFrame, resolved: DataFrame) -> DataFrame:
-    """Text of every CELL block: its CHILD words in listed order, joined by single spaces.
+def table_cells(blocks: DataFrame) -> DataFrame:
+    """Every table's cells at their (r, c), the later listed cell winning a position.
 
-    A selected checkbox reads 'X'; unselected ones, other blocks and ids that
-    name nothing contribute nothing.
+    A cell's text is its CHILD words in listed order, joined by single spaces. A
+    selected checkbox reads 'X'; unselected ones and other blocks give nothing.
     """
-    targets = resolved.select("run_id", F.col("id").alias("child_id"),
-                              F.col("block_type").alias("child_type"),
-                              F.col("text").alias("child_text"), "selection_status")
-    pieces = edges.filter(F.col("parent_type") == "CELL").join(
-        targets, ["run_id", "child_id"], "inner")
+    child_type = F.col("child.block_type")
     piece = (
-        F.when(F.col("child_type") == "WORD", F.coalesce(F.col("child_text"), F.lit("")))
-        .when((F.col("child_type") == "SELECTION_ELEMENT")
-              & (F.col("selection_status") == "SELECTED"), F.lit("X"))
+        F.when(child_type == "WORD", F.coalesce("child.text", F.lit("")))
+        .when((child_type == "SELECTION_ELEMENT") & (F.col("child.selection_status") == "SELECTED"), F.lit("X"))
     )
-    grouped = pieces.select("run_id", "parent_pos", "rel_pos", "id_pos", piece.alias("piece")) \
-        .filter(F.col("piece").isNotNull()) \
-        .groupBy("run_id", F.col("parent_pos").alias("cell_pos")) \
-        .agg(F.array_sort(F.collect_list(F.struct("rel_pos", "id_pos", "piece"))).alias("parts"))
-    return grouped.select(
-        "run_id", "cell_pos",
-        trim_unicode(F.array_join(F.transform("parts", lambda p: p["piece"]), " ")).alias("text"),
+    in_cell = F.col("parent_type") == "CELL"
+    placed = (child_type == "CELL") & F.col("child.row_index").isNotNull() & F.col("child.column_index").isNotNull()
+    place = F.struct(F.col("parent").alias("table_pos"), "rel_pos", "id_pos",
+                     F.col("child.row_index").alias("r"), F.col("child.column_index").alias("c"))
+    cells = (
+        resolved_links(blocks)
+        .groupBy("run_id", F.when(in_cell, F.col("parent")).otherwise(F.col("child.pos")).alias("cell_pos"))
+        .agg(F.array_sort(F.collect_list(F.when(in_cell & piece.isNotNull(), F.struct("rel_pos", "id_pos", piece.alias("piece"))))).alias("parts"),
+             F.collect_list(F.when(~in_cell & placed, place)).alias("places"))
     )
-
-
-def table_cells(blocks: DataFrame) -> DataFrame:
-    """Every table's cells at their (row, col), the later listed cell winning a position."""
-    resolved = resolve_ids(blocks)
-    edges = child_edges(blocks, ("TABLE", "CELL"))
-    texts = cell_texts(edges, resolved)
-    cells = resolved.filter(F.col("block_type") == "CELL").select(
-        "run_id", F.col("id").alias("child_id"), F.col("pos").alias("cell_pos"),
-        F.col("row_index").alias("r"), F.col("column_index").alias("c"))
-    listed = edges.filter(F.col("parent_type") == "TABLE").join(cells, ["run_id", "child_id"])
-    with_text = listed.join(texts, ["run_id", "cell_pos"], "left").withColumn(
-        "text", F.coalesce(F.col("text"), F.lit("")))
-    placed = with_text.filter(F.col("r").isNotNull() & F.col("c").isNotNull())
-    return placed.groupBy("run_id", F.col("parent_pos").alias("table_pos"), "r", "c").agg(
-        F.max_by("text", F.struct("rel_pos", "id_pos")).alias("text"),
-    )
-
-
-def table_sizes(blocks: DataFrame, cells: DataFrame) -> DataFrame:
-    """Every TABLE block with its row and column count (0 when it lists no cell)."""
-    tables = blocks.filter(F.col("block_type") == "TABLE").select(
-        "run_id", F.col("pos").alias("table_pos"))
-    sizes = cells.groupBy("run_id", "table_pos").agg(
-        F.max("r").alias("n_rows"), F.max("c").alias("n_cols"))
-    return tables.join(sizes, ["run_id", "table_pos"], "left").select(
-        "run_id", "table_pos",
-        F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-        F.coalesce("n_cols", F.lit(0)).alias("n_cols"),
+    text = trim_unicode(F.array_join(F.transform("parts", lambda p: p["piece"]), " "))
+    return (
+        cells.select("run_id", text.alias("text"), F.explode("places").alias("place")).select("run_id", "text", "place.*")
+        .groupBy("run_id", "table_pos", "r", "c").agg(F.max_by("text", F.struct("rel_pos", "id_pos")).alias("text"))
     )
 
 
-def select_largest_table(sizes: DataFrame) -> DataFrame:
-    """Per document, the table with the most positions; ties go to the first listed.
+def select_largest_table(rows: DataFrame) -> DataFrame:
+    """Of table rows (run_id, table_pos, r, last_col, ...) those of each document's largest table, with its ``n_cols``.
 
-    Documents whose tables hold no cell at all have no usable table.
+    The largest has the most positions, rows times columns; ties go to the first listed.
     """
-    ranked = sizes.withColumn("n_cells", F.col("n_rows") * F.col("n_cols"))
-    best = ranked.groupBy("run_id").agg(
-        F.max_by(F.struct("table_pos", "n_rows", "n_cols", "n_cells"),
-                 F.struct(F.col("n_cells"), -F.col("table_pos"))).alias("t"),
-        F.count(F.lit(1)).alias("tables"),
-    )
-    return best.select("run_id", "t.*", "tables").filter(F.col("n_cells") > 0)
+    table = Window.partitionBy("run_id", "table_pos")
+    sized = rows.withColumn("n_cols", F.max("last_col").over(table)).withColumn("n_cells", F.max("r").over(table) * F.col("n_cols"))
+    rank = F.struct("n_cells", -F.col("table_pos"))
+    return (sized.withColumn("largest", F.max(rank).over(Window.partitionBy("run_id")))
+            .filter((rank == F.col("largest")) & (F.col("n_cells") > 0)).drop("largest", "n_cells", "last_col"))
 
 
 def reconstruct_grids(blocks: DataFrame) -> DataFrame:
@@ -213,70 +191,45 @@ def reconstruct_grids(blocks: DataFrame) -> DataFrame:
 
     Gaps are ''. Rows without any cell still appear, as all-empty rows.
     """
-    cells = table_cells(blocks)
-    chosen = select_largest_table(table_sizes(blocks, cells))
-    mine = cells.join(chosen.select("run_id", "table_pos"), ["run_id", "table_pos"], "left_semi")
-    by_row = mine.groupBy("run_id", "r").agg(
-        F.map_from_entries(F.collect_list(F.struct("c", "text"))).alias("row_map"))
-    rows = chosen.select("run_id", "n_cols", F.explode(F.sequence(F.lit(1), F.col("n_rows"))).alias("r"))
-    dense = rows.join(by_row, ["run_id", "r"], "left").select(
-        "run_id", "r",
-        F.transform(F.sequence(F.lit(1), F.col("n_cols")),
-                    lambda c: F.coalesce(F.try_element_at(F.col("row_map"), c), F.lit(""))).alias("cells"),
-    )
-    return dense
+    rows = table_cells(blocks).groupBy("run_id", "table_pos", "r").agg(
+        F.map_from_entries(F.collect_list(F.struct("c", "text"))).alias("row_map"), F.max("c").alias("last_col"))
+    chosen = select_largest_table(rows).filter(F.col("r") > 0)
+    # Each row also stands for the rows missing before it.
+    before = F.coalesce(F.lag("r").over(Window.partitionBy("run_id").orderBy("r")), F.lit(0))
+    filled = chosen.withColumn("before", before).select(
+        "run_id", "n_cols", "row_map", F.col("r").alias("own"), F.explode(F.sequence(F.col("before") + 1, F.col("r"))).alias("r"))
+    return filled.select("run_id", "r", F.transform(
+        F.sequence(F.lit(1), F.col("n_cols")),
+        lambda c: F.coalesce(F.when(F.col("r") == F.col("own"), F.try_element_at(F.col("row_map"), c)), F.lit(""))).alias("cells"))
 
 
 def split_header_rows(grids: DataFrame) -> DataFrame:
     """Row 1 is the header; every later row r becomes (run_id, row_no = r - 1, header, cells)."""
-    header = grids.filter(F.col("r") == 1).select("run_id", F.col("cells").alias("header"))
-    data = grids.filter(F.col("r") > 1)
-    return data.join(header, "run_id").select(
+    header = F.first("cells").over(Window.partitionBy("run_id").orderBy("r"))
+    return grids.withColumn("header", header).filter(F.col("r") > 1).select(
         "run_id", (F.col("r") - 1).cast("int").alias("row_no"), "header", "cells")
 
 
-def document_tables(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(data rows with their header, chosen-table facts per document) for archived responses."""
-    blocks = explode_blocks(documents)
-    cells = table_cells(blocks)
-    sizes = table_sizes(blocks, cells)
-    chosen = select_largest_table(sizes)
-    rows = split_header_rows(reconstruct_grids(blocks))
-    return rows, chosen
-
-
 def extraction_status(documents: DataFrame) -> DataFrame:
     """Per document: 'ok' with its table, or 'no_table'; never an exception."""
-    blocks = explode_blocks(documents)
-    chosen = select_largest_table(table_sizes(blocks, table_cells(blocks)))
-    return documents.select(F.col("etag").alias("run_id")).join(
-        chosen.select("run_id", F.lit("ok").alias("_ok")), "run_id", "left"
-    ).select("run_id", F.coalesce("_ok", F.lit("no_table")).alias("status"))
+    found = reconstruct_grids(explode_blocks(documents)).filter(F.col("r") == 1).select("run_id", F.lit("ok").alias("_ok"))
+    return documents.select(F.col("etag").alias("run_id")).join(found, "run_id", "left") \
+        .select("run_id", F.coalesce("_ok", F.lit("no_table")).alias("status"))
 
 
 def grid_diagnostics(documents: DataFrame) -> DataFrame:
     """Per archived document: pages, tables found, chosen table width, rows, blanks, empties."""
-    blocks = explode_blocks(documents)
-    cells = table_cells(blocks)
-    sizes = table_sizes(blocks, cells)
-    chosen = select_largest_table(sizes)
-    grids = reconstruct_grids(blocks)
-    data = grids.filter(F.col("r") > 1)
-    per_doc = data.groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("data_rows"),
-        F.count_if(~F.exists("cells", lambda x: trim_unicode(x) != "")).alias("blank_rows"),
-        F.sum(F.size(F.filter("cells", lambda x: x == ""))).alias("empty_cells"),
+    data = F.col("r") > 1
+    per_doc = reconstruct_grids(explode_blocks(documents)).groupBy("run_id").agg(
+        F.max(F.size("cells")).alias("header_width"),
+        F.count_if(data).alias("data_rows"),
+        F.count_if(data & ~F.exists("cells", lambda x: trim_unicode(x) != "")).alias("blank_rows"),
+        F.sum(F.when(data, F.size(F.filter("cells", lambda x: x == "")))).alias("empty_cells"),
     )
-    tables = blocks.filter(F.col("block_type") == "TABLE").groupBy("run_id").agg(
-        F.count(F.lit(1)).alias("tables"))
-    base = documents.select(F.col("etag").alias("run_id"), "page_count")
-    out = (base.join(tables, "run_id", "left")
-           .join(chosen.select("run_id", F.col("n_cols").alias("header_width")), "run_id", "left")
-           .join(per_doc, "run_id", "left"))
-    return out.select(
-        "run_id", "page_count",
-        F.coalesce("tables", F.lit(0)).cast("int").alias("tables"),
-        F.col("header_width").cast("int"),
+    tables = F.size(F.filter(F.coalesce("blocks.block_type", F.array().cast("array<string>")), lambda t: t == "TABLE"))
+    base = documents.select(F.col("etag").alias("run_id"), "page_count", tables.alias("tables"))
+    return base.join(per_doc, "run_id", "left").select(
+        "run_id", "page_count", "tables", "header_width",
         F.coalesce("data_rows", F.lit(0)).cast("int").alias("data_rows"),
         F.coalesce("blank_rows", F.lit(0)).cast("int").alias("blank_rows"),
         F.coalesce("empty_cells", F.lit(0)).cast("bigint").alias("empty_cells"),

@@ -60,6 +60,15 @@ def test_later_listed_cell_wins_a_position(spark):
     assert grids_of(spark, [document("d", blocks)]) == {"d": [["second"]]}
 
 
+def test_missing_rows_and_columns_are_filled(spark):
+    blocks = [
+        block("t", "TABLE", children=["a", "b"]),
+        block("a", "CELL", row=2, col=1, children=["w"]), block("b", "CELL", row=4, col=3, children=["w"]),
+        block("w", "WORD", text="x"),
+    ]
+    assert grids_of(spark, [document("d", blocks)]) == {"d": [["", "", ""], ["x", "", ""], ["", "", ""], ["", "", "x"]]}
+
+
 def test_duplicate_ids_resolve_to_the_last_block(spark):
     blocks = [
         block("t", "TABLE", children=["c"]),
