@@ -11,21 +11,30 @@ Parts are never rewritten, so a backup is a UTC-stamped manifest listing the
 parts that made up the table. Restoring one publishes a note that says which of
 the parts so far count; parts added later count as always. Readers see the table
 before or after that one rename, nothing in between.
+
+A merge of many runs adds one part, whose rows carry the number of their run. The
+table before run 7 then has the part ``part=3<7``: only its rows of earlier runs.
+So a snapshot before each run costs one line, not a file or folder of its own.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import json
+import re
 import uuid
 from collections.abc import Callable
+from functools import reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from farecrest.contract import CURATED_COLUMNS, CURATED_SCHEMA, CURATED_TABLE_NAME
 
+RUN_NUMBER = "run_seq"
+
 
 class FileSystem:
     """The Hadoop file system of a path, as Spark itself sees it."""
@@ -108,8 +117,12 @@ def _claim_part(fs: FileSystem, path: str, number: int) -> str:
     return f"part={number}"
 
 
+def _folder(part: str) -> str:
+    return part.partition("<")[0]
+
+
 def _number(part: str) -> int:
-    return int(part.split("=", 1)[1])
+    return int(_folder(part).split("=", 1)[1])
 
 
 def _part_names(spark: SparkSession, path: str) -> list[str]:
@@ -120,7 +133,8 @@ def _part_names(spark: SparkSession, path: str) -> list[str]:
     if not restores:
         return parts
     note = json.loads(fs.read_text(f"{path}/_restores/{restores[-1]}"))
-    return [p for p in parts if p in note["parts"] or _number(p) > note["last_part"]]
+    restored = {_folder(p): p for p in note["parts"]}
+    return [restored.get(p, p) for p in parts if p in restored or _number(p) > note["last_part"]]
 
 
 def curated_exists(spark: SparkSession, path: str) -> bool:
@@ -136,9 +150,16 @@ def read_curated(spark: SparkSession, path: str, parts: list[str] | None = None)
     names = parts if parts is not None else _part_names(spark, path)
     if not names:
         raise FileNotFoundError(f"no curated table at {path}")
-    paths = [f"{path}/{n}" for n in names]
-    df = spark.read.schema(CURATED_SCHEMA).parquet(*paths)
-    return df.select(*CURATED_COLUMNS)
+    whole = [f"{path}/{n}" for n in names if "<" not in n]
+    tables = [spark.read.schema(CURATED_SCHEMA).parquet(*whole)] if whole else []
+    for folder, _, run in (n.partition("<") for n in names if "<" in n):
+        rows = spark.read.schema(_numbered_schema()).parquet(f"{path}/{folder}")
+        tables.append(rows.where(F.col(RUN_NUMBER) < int(run)))
+    return reduce(DataFrame.unionByName, [t.select(*CURATED_COLUMNS) for t in tables])
+
+
+def _numbered_schema() -> T.StructType:
+    return T.StructType([*CURATED_SCHEMA.fields, T.StructField(RUN_NUMBER, T.LongType())])
 
 
 def publish_curated(spark: SparkSession, df: DataFrame, path: str,
@@ -153,7 +174,7 @@ def publish_curated(spark: SparkSession, df: DataFrame, path: str,
     fs = FileSystem(spark, path)
     fs.mkdirs(path)
     existing = _part_names(spark, path)
-    number = 1 + max((int(n.split("=", 1)[1]) for n in existing), default=-1)
+    number = 1 + max(map(_number, existing), default=-1)
     staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
     df.select(*CURATED_COLUMNS).write.mode("errorifexists").parquet(staging)
     if not fs.has_data_files(staging):
@@ -172,48 +193,42 @@ def publish_curated(spark: SparkSession, df: DataFrame, path: str,
     return part
 
 
-def stage_parts(spark: SparkSession, df: DataFrame, path: str, by: str) -> str:
-    """Write rows of several future parts in one job, one sub-folder per value of ``by``.
+def publish_runs(spark: SparkSession, df: DataFrame, path: str, expected: DataFrame,
+                 before_promotion: Callable[[], None]) -> tuple[str, str]:
+    """Write the new rows of many runs, numbered by ``run_seq``, as one part; returns its name and a backup.
 
-    Returns the staging folder; promote each sub-folder with ``promote_staged_part``.
+    ``expected`` has each run's number of new rows (run_seq, inserted); unless exactly these
+    were written, the staging folder is removed and the call fails. The backup is the table
+    before the first run; followed by ``#<run_seq>`` it is the table before that run.
     """
     fs = FileSystem(spark, path)
-    fs.mkdirs(path)
     staging = f"{path}/_staging-{uuid.uuid4().hex[:12]}"
-    df.select(*CURATED_COLUMNS, by).repartition(by).write.partitionBy(by).parquet(staging)
-    return staging
-
-
-def staged_part_counts(spark: SparkSession, staging: str, by: str) -> dict:
-    """Rows per staged sub-folder, counted in one job."""
-    df = spark.read.parquet(staging)
-    return {r[by]: r["n"] for r in df.groupBy(by).agg(F.count(F.lit(1)).alias("n")).collect()}
+    df.select(*CURATED_COLUMNS, F.col(RUN_NUMBER).cast("bigint")).write.mode("errorifexists").parquet(staging)
+    staged = spark.read.schema(_numbered_schema()).parquet(staging).groupBy(RUN_NUMBER).agg(F.count(F.lit(1)).alias("staged"))
+    wrong = expected.join(staged, RUN_NUMBER, "full").where(~F.col("staged").eqNullSafe(F.col("inserted"))).first()
+    if wrong:
+        fs.delete_own(staging)
+        raise RuntimeError(f"staged {wrong['staged']} rows of run {wrong[RUN_NUMBER]}, expected {wrong['inserted']}; table unchanged")
+    before_promotion()
+    existing = part_names(spark, path)
+    part = _claim_part(fs, path, 1 + max(map(_number, existing)))
+    backup = backup_curated(spark, path, "runs", existing, part)
+    if not fs.rename(staging, f"{path}/{part}"):
+        raise RuntimeError(f"could not promote {staging}")
+    return part, backup
 
 
 def part_names(spark: SparkSession, path: str) -> list[str]:
     """The parts that make up the table at ``path``, in publishing order."""
-    return sorted(_part_names(spark, path), key=lambda n: int(n.split("=", 1)[1]))
-
-
-def promote_staged_part(spark: SparkSession, staging: str, path: str, sub: str,
-                        staged_rows: int, expected_rows: int, parts: list[str]) -> str:
-    """Promote one staged sub-folder as the part after ``parts`` once its row count is confirmed."""
-    fs = FileSystem(spark, path)
-    folder = f"{staging}/{sub}"
-    if staged_rows != expected_rows:
-        raise RuntimeError(f"staged {staged_rows} rows in {sub}, expected {expected_rows}")
-    number = 1 + max((int(n.split("=", 1)[1]) for n in parts), default=-1)
-    part = _claim_part(fs, path, number)
-    if not fs.rename(folder, f"{path}/{part}"):
-        raise RuntimeError(f"could not promote {folder}")
-    return part
+    return sorted(_part_names(spark, path), key=_number)
 
 
 def backup_curated(spark: SparkSession, path: str, label: str = "merge",
-                   parts: list[str] | None = None) -> str:
+                   parts: list[str] | None = None, runs_part: str | None = None) -> str:
     """Record a UTC-stamped snapshot of the table's parts; returns the manifest path.
 
-    ``parts`` is the current part list when the caller already knows it.
+    ``parts`` is the current part list when the caller already knows it, ``runs_part``
+    the part that the runs of this merge are about to add.
     """
     fs = FileSystem(spark, path)
     parts = part_names(spark, path) if parts is None else parts
@@ -222,16 +237,21 @@ def backup_curated(spark: SparkSession, path: str, label: str = "merge",
     if not fs.exists(folder):
         fs.mkdirs(folder)
     manifest = f"{folder}/{label}-{stamp}.json"
-    fs.write_text(manifest, json.dumps({"created_utc": stamp, "parts": parts}))
+    fs.write_text(manifest, json.dumps({"created_utc": stamp, "parts": parts, "runs_part": runs_part}))
     return manifest
 
 
+def _backup_parts(fs: FileSystem, backup: str) -> list[str]:
+    """The parts that a backup lists; one that ends in ``#<run_seq>`` includes the runs before that one."""
+    manifest, run = re.fullmatch(r"(.*\.json)(?:#(\d+))?", backup, re.DOTALL).groups()
+    info = json.loads(fs.read_text(manifest))
+    return [*info["parts"], f"{info['runs_part']}<{run}"] if run else info["parts"]
+
+
 def read_backup(spark: SparkSession, manifest: str) -> DataFrame:
     """The table as it was when the manifest was written."""
-    fs = FileSystem(spark, manifest)
-    info = json.loads(fs.read_text(manifest))
     table = manifest.rsplit("/_backup/", 1)[0]
-    return read_curated(spark, table, info["parts"])
+    return read_curated(spark, table, _backup_parts(FileSystem(spark, table), manifest))
 
 
 def restore_curated(spark: SparkSession, path: str, manifest: str) -> DataFrame:
@@ -242,8 +262,8 @@ def restore_curated(spark: SparkSession, path: str, manifest: str) -> DataFrame:
     from a backup taken before. Call it while no merge runs (see ``merge_lock``).
     """
     fs = FileSystem(spark, path)
-    parts = json.loads(fs.read_text(manifest))["parts"]
-    lost = [p for p in parts if not fs.has_data_files(f"{path}/{p}")]
+    parts = _backup_parts(fs, manifest)
+    lost = [p for p in parts if not fs.has_data_files(f"{path}/{_folder(p)}")]
     if lost or not parts:
         raise RuntimeError(f"cannot restore {manifest}: {lost or 'no parts'} missing")
     last = max(_number(d) for d in fs.list_dirs(path) if d.startswith("part="))
