@@ -169,12 +169,15 @@ def restore_check(before: DataFrame, merged: DataFrame, restored: DataFrame) ->
     """One row comparing a restored table with a copy from before the merge that it undid.
 
     Rows are compared in all columns, NULL equal to NULL, and repeated rows by their number.
+    Only a digest of each row is shuffled.
     """
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*CURATED_COLUMNS), {"ignoreNullFields": "false"}), 256))
+
     def rows(df: DataFrame, state: str, sign: int) -> DataFrame:
-        return df.select(*CURATED_COLUMNS).withColumns({"state": F.lit(state), "sign": F.lit(sign)})
+        return df.select(digest.alias("row"), F.lit(state).alias("state"), F.lit(sign).alias("sign"))
 
     both = rows(before, "before", 1).union(rows(restored, "restored", -1))
-    moved = both.groupBy(*CURATED_COLUMNS).agg(
+    moved = both.groupBy("row").agg(
         F.sum("sign").alias("more"), F.count_if(F.col("state") == "before").alias("was"), F.count_if(F.col("state") == "restored").alias("now"))
     counts = moved.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(name) for name, c in (
         ("rows_before", F.col("was")), ("rows_restored", F.col("now")),
