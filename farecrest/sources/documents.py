@@ -8,13 +8,20 @@ run can be replayed from the archive.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farecrest.operators.extract import DOCUMENT_EXTENSIONS, is_document, last_extension
-from farecrest.sources.staged import MICROSECONDS
+from farecrest.sources.staged import MICROSECONDS, latest_of_runs, new_batch
 from farecrest.sources.tables import OCR_DOCUMENTS_SCHEMA
 
+# An archived batch is split by run into this many folders, so replaying one run reads one of them.
+ARCHIVE_SLICES = 32
+
+
+def _slice(run_id: Column) -> Column:
+    return F.crc32(run_id) % ARCHIVE_SLICES
+
 
 def scan_listing(listing: DataFrame, prefix: str, extensions=DOCUMENT_EXTENSIONS) -> DataFrame:
     """Entries of a storage listing under ``prefix`` (case-sensitive) that are documents."""
@@ -30,17 +37,19 @@ def scan_documents(spark: SparkSession, path: str, extensions=DOCUMENT_EXTENSION
 
 
 def archive_blocks(documents: DataFrame, path: str) -> None:
-    """Keep the raw OCR responses, one folder per run, before interpreting them.
+    """Keep the raw OCR responses before interpreting them.
 
-    Rewriting a run replaces only that run's folder.
+    Archiving a run again replaces only that run's response.
     """
-    (documents.withColumn("run_id", F.col("etag"))
-     .repartition("run_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("run_id").option("timestampFormat", MICROSECONDS).json(path))
+    (documents.withColumn("slice", _slice(F.col("etag")))
+     .repartition("slice")
+     .write.partitionBy("slice").option("timestampFormat", MICROSECONDS).json(new_batch(path)))
 
 
 def read_blocks(spark: SparkSession, path: str, run_id: str | None = None) -> DataFrame:
-    """Replay archived OCR responses with their declared schema; of one run only its own folder is read."""
-    df = spark.read.schema(OCR_DOCUMENTS_SCHEMA).json(path if run_id is None else f"{path}/run_id={run_id}")
-    return df.select(*[f.name for f in OCR_DOCUMENTS_SCHEMA.fields])
+    """Replay archived OCR responses with their declared schema; for one run only its slice is read."""
+    df = spark.read.schema(OCR_DOCUMENTS_SCHEMA).json(path)
+    if run_id is not None:
+        number = spark.range(1).select(_slice(F.lit(run_id))).first()[0]
+        df = df.where((F.col("slice") == number) & (F.col("etag") == run_id))
+    return latest_of_runs(spark, df, path, "etag").select(*[f.name for f in OCR_DOCUMENTS_SCHEMA.fields])
