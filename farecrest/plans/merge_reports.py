@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from farecrest.operators import merge, metrics, quality
 from farecrest.operators.adhoc import bounded_result
-from farecrest.operators.curate import orphan_bookings
+from farecrest.operators.curate import dealt_by_key, orphan_bookings
 from farecrest.plans.curation import (MergeResult, bootstrap_curated, curated_plan, merge_into_curated,
                                       merge_runs_into_curated)
 from farecrest.plans.intake import ingest_documents
@@ -37,6 +37,7 @@ def _t(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _m(spark: SparkSession, base_dir: str) -> DataFrame:
     tables = Tables(spark, base_dir)
+    tables.bookings = dealt_by_key(tables.bookings, "booking_id")
     return merge.merged_table(curated_plan(tables), tables.booking_records)
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from farecrest.operators import merge, quality
+from farecrest.operators.curate import dealt_by_key
 from farecrest.plans import merge_reports
 from farecrest.plans.curation import curated_plan
 from farecrest.sources.tables import Tables
@@ -32,3 +33,11 @@ def test_key_check_reports_a_repeated_booking(spark, small_dir):
     for df, repeated in ((table, 0), (twice, 1)):
         row = quality.check_key_unique(df).first()
         assert row["rows"] - row["distinct_ids"] == repeated
+
+
+def test_tasks_grow_with_the_rows_however_few_bytes_they_take(spark):
+    ids = spark.range(4000).selectExpr("concat('B', id % 2000) AS booking_id")
+    found = dealt_by_key(ids, "booking_id", rows_per_task=100).groupBy("booking_id").count()
+    in_tasks = found.groupBy(F.spark_partition_id().alias("task")).agg(F.count(F.lit(1)).alias("ids")).collect()
+    assert sum(r.ids for r in in_tasks) == 2000
+    assert len(in_tasks) == 40 and max(r.ids for r in in_tasks) < 150
