@@ -78,6 +78,14 @@ def test_duplicate_ids_resolve_to_the_last_block(spark):
     assert grids_of(spark, [document("d", blocks)]) == {"d": [["new"]]}
 
 
+def test_links_are_resolved_in_one_sorted_pass(spark):
+    docs = [document("doc", grid_blocks([["h", "i"], ["a b", "c"]]))]
+    links = extract.resolved_links(extract.explode_blocks(documents_frame(spark, docs)))
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "Aggregate" not in plan and plan.count("Exchange") == 1
+    assert links.where("parent_type = 'CELL'").count() == 5
+
+
 def test_largest_table_is_chosen_and_ties_go_first(spark):
     small = grid_blocks([["x"]], prefix="s")
     big = grid_blocks([["h1", "h2"], ["a", "b"], ["c", "d"]], prefix="b")
