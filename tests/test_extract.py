@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 
 from farecrest.operators import extract
 from farecrest.plans.intake import process_documents
@@ -86,6 +87,22 @@ def test_links_are_resolved_in_one_sorted_pass(spark):
     assert links.where("parent_type = 'CELL'").count() == 5
 
 
+def test_lists_of_links_are_exploded_in_compiled_code(spark):
+    docs = [document("doc", grid_blocks([["h", "i"], ["a b", "c"]]))]
+    links = extract.resolved_links(extract.explode_blocks(documents_frame(spark, docs)))
+    links.collect()
+    plan = links._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert re.search(r"\*\(\d+\) Generate posexplode\(named", plan)
+
+
+def test_links_of_several_lists_keep_their_order(spark):
+    cell = block("c", "CELL", row=1, col=1)
+    cell["relationships"] = [{"type": "CHILD", "ids": ["w2", "lost", None]}, {"type": "CHILD", "ids": None},
+                             {"type": "VALUE", "ids": ["w3"]}, {"type": "CHILD", "ids": ["w1", "w2"]}]
+    words = [block(f"w{i}", "WORD", text=str(i)) for i in (1, 2, 3)]
+    assert grids_of(spark, [document("d", [block("t", "TABLE", children=["c"]), cell, *words])]) == {"d": [["2 1 2"]]}
+
+
 def test_largest_table_is_chosen_and_ties_go_first(spark):
     small = grid_blocks([["x"]], prefix="s")
     big = grid_blocks([["h1", "h2"], ["a", "b"], ["c", "d"]], prefix="b")
